@@ -93,3 +93,23 @@ def ingest_year(path: Column | str) -> Column:
 def ingest_month(path: Column | str) -> Column:
     """Ingest month from a file path; NULL (never empty) when absent."""
     return F.nullif(F.regexp_extract(_col(path), INGEST_MONTH_PATTERN, 1), F.lit(""))
+
+
+def attach_one_row(df, one_row):
+    """Attach the columns of a one-row frame (a global aggregate) to every row.
+
+    The one-row side is broadcast and matched on a constant key, so the join
+    is a hash join against a single row.
+    """
+    key = "__one_row_key"
+    return (df.withColumn(key, F.lit(1))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "inner")
+            .drop(key))
+
+
+def keep_if_any(df, one_row):
+    """Rows of ``df`` when the one-row frame has a row, else nothing."""
+    key = "__one_row_key"
+    return (df.withColumn(key, F.lit(1))
+            .join(F.broadcast(one_row.select(F.lit(1).alias(key))), key, "left_semi")
+            .drop(key))

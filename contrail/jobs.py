@@ -9,11 +9,20 @@ so under a fresh folder below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail.operators import acquisition as acq
+from contrail.operators import audits, checks, gold, percentiles, quality, versions
 from contrail.operators import bronze as bronze_ops
-from contrail.operators import gold, percentiles, quality, versions
-from contrail.sources.tables import read_table
+from contrail.sources import landing
+from contrail.sources.tables import read_optional, read_table
+
+# Reporting date of a run unless one is given, and the publication lag.
+DEFAULT_AS_OF = date(2025, 10, 16)
+# First month of a reprocess request unless one is given.
+DEFAULT_REPROCESS_START = "2024-11"
 
 
 class Inputs:
@@ -58,6 +67,23 @@ class Inputs:
     def kpi(self) -> DataFrame:
         return gold.airline_monthly_kpi(self.clean())
 
+    def landed_months(self) -> DataFrame:
+        return acq.landed_months(self.table("landing_files"))
+
+    def classified_fetches(self) -> DataFrame:
+        return acq.classify_fetches(self.table("fetch_attempts"))
+
+    def month_quality(self) -> DataFrame:
+        return checks.month_quality(self.silver())
+
+    def identity(self) -> DataFrame:
+        return checks.run_identity(read_optional(self.spark, self.tables_dir, "refresh_events"),
+                                   read_optional(self.spark, self.tables_dir, "ingestion_events"),
+                                   self.spark)
+
+    def newest_update_events(self) -> DataFrame:
+        return checks.update_events(self.table("refresh_events"), self.identity())
+
 
 # ---------------------------------------------------------------- Bronze / Silver
 
@@ -151,3 +177,181 @@ def arrival_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def route_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return percentiles.route_delay_percentiles(Inputs(spark, tables_dir).clean())
+
+
+# ---------------------------------------------------------------- audits
+
+def month_axis_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.month_axis_mismatch(Inputs(spark, tables_dir).latest_bronze())
+
+
+def rejected_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.rejected_by_source_file(Inputs(spark, tables_dir).scored_bronze())
+
+
+def rule_violation_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.rule_violation_trend(Inputs(spark, tables_dir).rejected())
+
+
+def month_status_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return audits.month_status_board(inputs.landed_months(), inputs.bronze(), inputs.silver())
+
+
+def carrier_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return audits.carrier_quality_scorecard(inputs.silver(), inputs.kpi())
+
+
+def gold_consistency_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = Inputs(spark, tables_dir).clean()
+    return audits.gold_consistency_checks(
+        clean, gold.airline_monthly_kpi(clean), gold.route_monthly_kpi(clean), gold.route_summary(clean),
+        gold.airport_daily_ops(clean), gold.cancellation_analysis(clean))
+
+
+def detect_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return landing.detect_overwrites(inputs.table("landing_files"), inputs.landed)
+
+
+# ---------------------------------------------------------------- acquisition
+
+def landed_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Inputs(spark, tables_dir).landed_months()
+
+
+def month_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar months between the least and greatest ingest month of Bronze."""
+    return acq.ingest_month_spine(Inputs(spark, tables_dir).bronze())
+
+
+def acquisition_plan(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return acq.acquisition_plan(Inputs(spark, tables_dir).landed_months(), as_of)
+
+
+def reprocess_plan(spark: SparkSession, tables_dir: str, start: str = DEFAULT_REPROCESS_START,
+                   end: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return acq.reprocess_plan(Inputs(spark, tables_dir).landed_months(), start, end, as_of)
+
+
+def classify_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Inputs(spark, tables_dir).classified_fetches().select("attempt_id", "status", "detail")
+
+
+def acquisition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acq.acquisition_counts(Inputs(spark, tables_dir).classified_fetches())
+
+
+def ingestion_month_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acq.ingestion_month_history(Inputs(spark, tables_dir).table("ingestion_events"))
+
+
+# ---------------------------------------------------------------- report checks
+
+def run_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Inputs(spark, tables_dir).identity()
+
+
+def acquisition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.acquisition_summary(Inputs(spark, tables_dir).table("ingestion_events"))
+
+
+def coverage_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.coverage_range(checks.ingest_months(Inputs(spark, tables_dir).bronze()))
+
+
+def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.coverage_gaps(checks.ingest_months(Inputs(spark, tables_dir).bronze()))
+
+
+def empty_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return checks.empty_months(inputs.landed_months(), checks.ingest_months(inputs.bronze()))
+
+
+def freshness(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return checks.freshness(checks.ingest_months(Inputs(spark, tables_dir).bronze()), as_of)
+
+
+def reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return checks.reconciliation(inputs.latest_bronze(), inputs.clean(), inputs.rejected())
+
+
+def expectation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.expectation_metrics(Inputs(spark, tables_dir).newest_update_events())
+
+
+def expectation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.expectation_history(Inputs(spark, tables_dir).table("refresh_events"))
+
+
+def rejection_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    quality_by_month = Inputs(spark, tables_dir).month_quality()
+    return checks.rejection_rate(quality_by_month, checks.chosen_month(quality_by_month))
+
+
+def rejection_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    quality_by_month = Inputs(spark, tables_dir).month_quality()
+    return checks.rejection_drift(quality_by_month, checks.chosen_month(quality_by_month))
+
+
+def rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return checks.rule_counts(inputs.rejected(), checks.chosen_month(inputs.month_quality()), inputs.rules())
+
+
+def silent_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return checks.silent_rules(inputs.rejected(), checks.chosen_month(inputs.month_quality()), inputs.rules())
+
+
+def new_failure_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return checks.new_failure_modes(inputs.rejected(), checks.chosen_month(inputs.month_quality()))
+
+
+def refresh_techniques(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.refresh_techniques(Inputs(spark, tables_dir).newest_update_events())
+
+
+def flow_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.flow_durations(Inputs(spark, tables_dir).newest_update_events())
+
+
+def flow_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.flow_errors(Inputs(spark, tables_dir).newest_update_events())
+
+
+def gold_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold tables computed from the tables, checked against Silver's last month."""
+    inputs = Inputs(spark, tables_dir)
+    clean = inputs.clean()
+    tables = {name: build(clean) for name, build in gold.BUILDERS.items()}
+    tables["monthly_trend"] = gold.monthly_trend(tables["airline_monthly_kpi"])
+    return checks.gold_health(tables, inputs.month_quality())
+
+
+def volume_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.volume_anomaly(Inputs(spark, tables_dir).kpi())
+
+
+def carrier_dropouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.carrier_dropouts(Inputs(spark, tables_dir).kpi())
+
+
+def latest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.latest_report(Inputs(spark, tables_dir).table("run_summary"))
+
+
+def alert_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.alert_condition(Inputs(spark, tables_dir).table("run_summary"))
+
+
+def report_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.report_alert(Inputs(spark, tables_dir).table("run_summary"))
+
+
+def report_history_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.report_history_trend(Inputs(spark, tables_dir).table("run_summary"))
