@@ -15,5 +15,16 @@ Layout:
 * ``contrail.jobs``       one ``(spark, tables_dir)`` function per named job
 """
 
+import sys
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+# Functions of this package that run inside Python tasks (mapInPandas bodies,
+# UDFs) are shipped by value, so executors need no installed copy of it.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass

@@ -49,6 +49,13 @@ def header_changes(stored: list[str], current: list[str]) -> list[str]:
     return changes
 
 
+def _as_uri(path: str) -> str:
+    """A URI pyarrow accepts for a Spark path (``file:/x`` becomes ``file:///x``)."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    return path if "://" in path else f"file://{path}"
+
+
 def _first_lines(batches):
     """mapInPandas body: the first line of each file, read without the rest."""
     import pandas as pd
@@ -58,7 +65,7 @@ def _first_lines(batches):
         headers = []
         for path in batch["path"]:
             try:
-                filesystem, inner = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+                filesystem, inner = pafs.FileSystem.from_uri(_as_uri(path))
                 with filesystem.open_input_stream(inner) as stream:
                     head = stream.read(1 << 16).split(b"\n", 1)[0]
                 headers.append(head.decode("utf-8", errors="replace").rstrip("\r"))
