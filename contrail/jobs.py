@@ -12,12 +12,19 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import acquisition as acq
 from contrail.operators import audits, checks, gold, percentiles, quality, versions
 from contrail.operators import bronze as bronze_ops
+from contrail.plans import acquisition as acquisition_runs
+from contrail.plans import gold_tables, refresh, report
+from contrail.plans.lake import Lake
+from contrail.session import new_work_dir
 from contrail.sources import landing
 from contrail.sources.tables import read_optional, read_table
+from contrail.streaming import bronze as bronze_stream
+from contrail.streaming import silver as silver_stream
 
 # Reporting date of a run unless one is given, and the publication lag.
 DEFAULT_AS_OF = date(2025, 10, 16)
@@ -355,3 +362,142 @@ def report_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_history_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.report_history_trend(Inputs(spark, tables_dir).table("run_summary"))
+
+
+# ---------------------------------------------------------------- Silver, reprocessing, Gold builds
+
+def silver_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-version Bronze rows scored: clean rows have a NULL reason."""
+    return Inputs(spark, tables_dir).silver()
+
+
+def corrected_month_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file version of every ingest month, whether it is kept, and version counts."""
+    return (versions.version_table(Inputs(spark, tables_dir).bronze())
+            .select("ingest_year", "ingest_month", "file_modified", "row_count", "kept", "versions"))
+
+
+def rebuild_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored latest-version rows of the corrected months (those with several versions)."""
+    inputs = Inputs(spark, tables_dir)
+    corrected = versions.corrected_months(inputs.bronze())
+    latest = inputs.latest_bronze()
+    latest = latest.join(F.broadcast(corrected), versions.MONTH_KEY, "left_semi").select(*latest.columns)
+    return quality.score_rows(latest, inputs.rules())
+
+
+def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data months a refresh recomputes for the corrected ingest months."""
+    inputs = Inputs(spark, tables_dir)
+    changed = versions.corrected_months(inputs.bronze())
+    return gold_tables.refresh_months(inputs.scored_bronze(), changed)
+
+
+def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Materialize the eight Gold tables from their SQL files; row count per table."""
+    lake = Lake(new_work_dir(spark, "gold-build"))
+    return gold_tables.build_gold(spark, Inputs(spark, tables_dir).clean(), lake)
+
+
+# ---------------------------------------------------------------- acquisition runs
+
+def extract_archives(spark: SparkSession, tables_dir: str, min_bytes: int = 20_000) -> DataFrame:
+    """Land the archives' first CSV members into a fresh landing tree; one outcome per archive."""
+    work = new_work_dir(spark, "acquisition")
+    outcomes = acquisition_runs.extract_archives(spark, Inputs(spark, tables_dir).table("archives"),
+                                                 f"{work}/landing", f"{work}/outcomes", min_bytes)
+    return outcomes.select("path", "month", "member", "csv_bytes", "status")
+
+
+def log_ingestion_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingestion log after appending one row per fetch attempt."""
+    inputs = Inputs(spark, tables_dir)
+    log_path = f"{new_work_dir(spark, 'ops')}/ingestion_events"
+    inputs.table("ingestion_events").select(*acquisition_runs.LOG_COLUMNS).write.parquet(log_path)
+    acquisition_runs.log_ingestion_events(inputs.classified_fetches(), log_path)
+    return spark.read.parquet(log_path)
+
+
+def monthly_acquisition(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Plan, land archives, classify and log; returns the appended log rows.
+
+    The run fails after logging when an attempt failed; the rows it appended
+    are returned either way.
+    """
+    inputs = Inputs(spark, tables_dir)
+    work = new_work_dir(spark, "acquisition")
+    try:
+        result = acquisition_runs.monthly_acquisition(
+            spark, f"{work}/landing", inputs.table("landing_files"), inputs.table("fetch_attempts"),
+            inputs.table("archives"), f"{work}/ingestion_events", f"{work}/outcomes", as_of)
+        appended = result.appended
+    except acquisition_runs.AcquisitionFailed as failed:
+        appended = failed.appended
+    return appended
+
+
+# ---------------------------------------------------------------- report runs
+
+def report_inputs(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> report.ReportInputs:
+    """Report inputs computed from the tables (Gold built in the same plan)."""
+    inputs = Inputs(spark, tables_dir)
+    clean = inputs.clean()
+    tables = {name: build(clean) for name, build in gold.BUILDERS.items()}
+    tables["monthly_trend"] = gold.monthly_trend(tables["airline_monthly_kpi"])
+    return report.ReportInputs(
+        spark, bronze=inputs.bronze(), silver=inputs.silver(), rules=inputs.rules(),
+        landed_months=inputs.landed_months(),
+        ingestion_events=read_optional(spark, tables_dir, "ingestion_events"),
+        refresh_events=read_optional(spark, tables_dir, "refresh_events"), gold=tables, as_of=as_of)
+
+
+def run_health_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Build the tall health report and append it to a copy of the report history."""
+    new_report = report.build_report(report_inputs(spark, tables_dir, as_of))
+    history = f"{new_work_dir(spark, 'ops')}/run_summary"
+    existing = read_optional(spark, tables_dir, "run_summary")
+    if existing is not None:
+        existing.write.parquet(history)
+    report.append_report(new_report, history)
+    stored = spark.read.parquet(history)
+    return stored.join(F.broadcast(stored.agg(F.max("generated_at").alias("generated_at"))),
+                       "generated_at", "left_semi").select(*new_report.columns)
+
+
+def run_verdict(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """FAIL / WARN / OK of a fresh report, with its error and warning counts."""
+    return report.run_verdict(report.build_report(report_inputs(spark, tables_dir, as_of)))
+
+
+# ---------------------------------------------------------------- streaming Silver
+
+def silver_stream_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream Silver over a Bronze table that grows in two commits.
+
+    Bronze is loaded from the landed lines: first every file's oldest version,
+    then the newer versions. Silver runs after each commit and scores only the
+    rows it has not seen; both Silver tables are returned with a ``layer``.
+    """
+    inputs = Inputs(spark, tables_dir)
+    lake = Lake(new_work_dir(spark, "lake"))
+    rules = inputs.rules()
+    landed = inputs.landed
+    newest = landed.groupBy("source_file").agg(F.max("file_modified").alias("file_modified"))
+    older = landed.join(F.broadcast(newest), ["source_file", "file_modified"], "left_anti")
+    only = landed.join(F.broadcast(older.select("source_file").distinct()), "source_file", "left_anti")
+    first_commit = only.unionByName(older)
+    second_commit = landed.join(F.broadcast(older.select("source_file").distinct()), "source_file",
+                                "left_semi").join(F.broadcast(newest), ["source_file", "file_modified"],
+                                                  "left_semi")
+    landing = landed.drop("source_file", "file_modified")
+    schema = bronze_stream.bronze_schema(landing.schema)
+    for i, commit in enumerate([first_commit, second_commit]):
+        bronze_stream.write_bronze_batch(commit, lake, f"t{i:06d}")
+        silver_stream.run_silver_stream(spark, lake, schema, rules)
+    layers = []
+    stored_schema = refresh.silver_schema(landing.schema)
+    for layer, path in (("clean", lake.clean), ("rejected", lake.rejected)):
+        rows = spark.read.schema(stored_schema).option("basePath", path).parquet(path)
+        layers.append(rows.withColumn("layer", F.lit(layer)))
+    columns = [c.lower() for c in landed.columns] + ["ingest_year", "ingest_month", "rejection_reason", "layer"]
+    return layers[0].unionByName(layers[1]).select(*columns)

@@ -32,7 +32,8 @@ def latest_versions(bronze: DataFrame) -> DataFrame:
 
 def keep_latest_batch(bronze: DataFrame) -> DataFrame:
     """Bronze rows of each month's newest version; repeated lines stay."""
-    return bronze.join(F.broadcast(latest_versions(bronze)), VERSION_KEY, "left_semi")
+    return (bronze.join(F.broadcast(latest_versions(bronze)), VERSION_KEY, "left_semi")
+            .select(*bronze.columns))
 
 
 def version_table(bronze: DataFrame) -> DataFrame:

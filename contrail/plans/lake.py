@@ -33,8 +33,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.operators.gold import GOLD_TABLES
-
 MONTH = ["ingest_year", "ingest_month"]
 VERSION = [*MONTH, "file_version"]
 LAYER_PARTITIONS = [*VERSION, "batch"]
@@ -119,18 +117,18 @@ def latest_versions(bronze: DataFrame) -> DataFrame:
 
 def current_bronze(bronze: DataFrame) -> DataFrame:
     """Bronze rows of each month's newest file version."""
-    return bronze.join(F.broadcast(latest_versions(bronze)), VERSION, "left_semi")
+    return bronze.join(F.broadcast(latest_versions(bronze)), VERSION, "left_semi").select(*bronze.columns)
 
 
 def current_silver(silver: DataFrame, bronze: DataFrame, rebuilds: DataFrame | None) -> DataFrame:
     """Silver rows of each month's newest version, from its newest rebuild if any."""
-    rows = silver.join(F.broadcast(latest_versions(bronze)), VERSION, "left_semi")
+    rows = silver.join(F.broadcast(latest_versions(bronze)), VERSION, "left_semi").select(*silver.columns)
     if rebuilds is None:
         return rows
     newest_rebuild = rebuilds.groupBy(*VERSION).agg(F.max("batch").alias("rebuild_batch"))
     rows = rows.join(F.broadcast(newest_rebuild), VERSION, "left")
-    return rows.where(F.col("rebuild_batch").isNull() | (F.col("batch") == F.col("rebuild_batch"))) \
-        .drop("rebuild_batch")
+    keep = F.col("rebuild_batch").isNull() | (F.col("batch") == F.col("rebuild_batch"))
+    return rows.where(keep).select(*silver.columns)
 
 
 def current_gold(table: DataFrame, refreshes: DataFrame | None) -> DataFrame:

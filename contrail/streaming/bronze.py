@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators.bronze import HAS_FLIGHT_DATE, VALID_PARTITION, add_lineage
-from contrail.plans.lake import LAYER_PARTITIONS, Lake, file_version, write_partitions
+from contrail.plans.lake import LAYER_PARTITIONS, Lake, exists, file_version, write_partitions
 from contrail.sources.landing import header_changes, header_fields, read_header_lines
 from contrail.streaming.event_log import EventLog
 
@@ -51,10 +51,7 @@ def infer_landing_schema(spark: SparkSession, landing_root: str, store: str,
     ``store`` must lie outside the landing tree. When it already holds a
     schema, that schema is returned and nothing is inferred again.
     """
-    try:
-        stored = spark.read.text(store).first()
-    except Exception:
-        stored = None
+    stored = spark.read.text(store).first() if exists(spark, store) else None
     if stored is not None:
         return T.StructType.fromJson(json.loads(stored.value))
     schema = (spark.read.option("header", True).option("inferSchema", True)
