@@ -31,11 +31,15 @@ def _store(df: DataFrame, path: str, refresh_id: str) -> None:
     write_partitions(df.withColumn("refresh", F.lit(refresh_id)), path, GOLD_PARTITIONS)
 
 
-def read_gold(spark: SparkSession, lake: Lake, name: str, columns: list[str] | None = None) -> DataFrame | None:
-    """A stored Gold table as readers see it, or None when it is missing."""
+def read_gold(spark: SparkSession, lake: Lake, name: str, columns: list[str] | None = None,
+              schema=None) -> DataFrame | None:
+    """A stored Gold table as readers see it, or None when it is missing.
+
+    A table that holds no rows yet reads as empty when its ``schema`` is given.
+    """
     table = read_partitioned(spark, lake.gold(name))
     if table is None:
-        return None
+        return spark.createDataFrame([], schema) if schema is not None else None
     refreshes = read_partitioned(spark, lake.ops(REFRESH_LOG))
     if refreshes is not None:
         refreshes = refreshes.where(F.col("table_name") == name)
@@ -56,16 +60,17 @@ def materialize_sql(spark: SparkSession, sql_dir: str | Path, names: list[str],
     """
     refresh_id = refresh_id or new_refresh_id()
     counts = []
+    stored_schemas = {}
     for name in names:
         text = gold.read_definition(name, sql_dir)
         frames = {"clean": clean}
         for earlier in names[: names.index(name)]:
             if "{" + earlier + "}" in text:
-                frames[earlier] = read_gold(spark, lake, earlier)
+                frames[earlier] = read_gold(spark, lake, earlier, schema=stored_schemas.get(earlier))
         result = gold.run_definition(text, **frames)
-        columns = result.columns
         _store(result, lake.gold(name), refresh_id)
-        stored = read_gold(spark, lake, name, columns)
+        stored_schemas[name] = result.schema
+        stored = read_gold(spark, lake, name, result.columns, result.schema)
         counts.append((name, stored.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -101,7 +106,8 @@ def refresh_gold(spark: SparkSession, clean: DataFrame, months: DataFrame, lake:
         _store(gold.BUILDERS[name](in_months), lake.gold(name), refresh_id)
         append_rows(months.select(F.lit(name).alias("table_name"), "year", "month",
                                   F.lit(refresh_id).alias("refresh")), lake.ops(REFRESH_LOG))
-    kpi = read_gold(spark, lake, "airline_monthly_kpi", gold.airline_monthly_kpi(clean.limit(0)).columns)
+    kpi_shape = gold.airline_monthly_kpi(clean.limit(0))
+    kpi = read_gold(spark, lake, "airline_monthly_kpi", kpi_shape.columns, kpi_shape.schema)
     _store(gold.monthly_trend(kpi), lake.gold("monthly_trend"), refresh_id)
     return refresh_id
 

@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,7 +107,11 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    try:
+        return reader.parquet(path)
+    except AnalysisException:
+        # A table whose writes produced no rows has no data files to read.
+        return None
 
 
 def latest_versions(bronze: DataFrame) -> DataFrame:
