@@ -211,3 +211,56 @@ def ingestion_month_history(events: DataFrame) -> DataFrame:
         F.count_distinct("run_id").alias("runs"),
         F.max_by("status", "event_time").alias("last_status"),
         F.min(F.when(F.col("status") == "landed", F.col("event_time"))).alias("first_landed_at"))
+
+
+# Independent statements of three jobs in DuckDB SQL, over views named like the
+# input tables; the tests compare the Spark jobs with them.
+CLASSIFY_FETCHES_SQL = """
+WITH a AS (
+  SELECT attempt_id, http_code, error_kind,
+         coalesce(archive_bytes < 500000, TRUE) AS small_archive,
+         coalesce(csv_bytes < 500000, TRUE) AS small_csv,
+         (csv_bytes * 20 + 1048576) // 2097152 AS tenths,
+         (csv_bytes * 200 + 1048576) // 2097152 AS hundredths
+  FROM fetch_attempts
+)
+SELECT attempt_id,
+  CASE WHEN http_code IS NOT NULL AND http_code <> 200 THEN
+         CASE WHEN http_code = 404 OR http_code BETWEEN 500 AND 599 THEN 'not_published' ELSE 'failed' END
+       WHEN error_kind = 'network' THEN 'not_published'
+       WHEN error_kind = 'other' THEN 'failed'
+       WHEN small_archive THEN 'not_published'
+       WHEN error_kind = 'bad_zip' THEN 'not_published'
+       WHEN error_kind = 'no_csv' THEN 'failed'
+       WHEN small_csv THEN 'not_published'
+       ELSE 'landed' END AS status,
+  CASE WHEN http_code IS NOT NULL AND http_code <> 200 THEN 'HTTP ' || http_code
+       WHEN error_kind = 'network' THEN 'Network error'
+       WHEN error_kind = 'other' THEN 'Other error'
+       WHEN small_archive THEN 'File too small (not published yet)'
+       WHEN error_kind = 'bad_zip' THEN 'Corrupt ZIP'
+       WHEN error_kind = 'no_csv' THEN 'No CSV in ZIP'
+       WHEN small_csv THEN 'CSV too small (' || (hundredths // 100) || '.'
+                           || lpad(CAST(hundredths % 100 AS VARCHAR), 2, '0') || ' MB)'
+       ELSE (tenths // 10) || '.' || (tenths % 10) || ' MB' END AS detail
+FROM a
+"""
+
+ACQUISITION_COUNTS_SQL = """
+SELECT run_id, count(*) AS attempted,
+       count(*) FILTER (WHERE status = 'landed') AS landed,
+       CAST(0 AS BIGINT) AS skipped,
+       count(*) FILTER (WHERE status = 'not_published') AS not_published,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status = 'failed') > 0 AS run_failed
+FROM (""" + CLASSIFY_FETCHES_SQL + """) c JOIN fetch_attempts USING (attempt_id)
+GROUP BY run_id
+"""
+
+INGESTION_MONTH_HISTORY_SQL = """
+SELECT year, month, count(*) AS attempts, count(DISTINCT run_id) AS runs,
+       arg_max(status, event_time) AS last_status,
+       min(event_time) FILTER (WHERE status = 'landed') AS first_landed_at
+FROM ingestion_events
+GROUP BY year, month
+"""

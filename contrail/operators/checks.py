@@ -515,3 +515,17 @@ def report_history_trend(history: DataFrame) -> DataFrame:
     newest = history.agg(F.max("generated_at").alias("newest"))
     return (attach_one_row(per_report, newest)
             .withColumn("is_latest", F.col("generated_at") == F.col("newest")).drop("newest"))
+
+
+# Independent statement of report_history_trend in DuckDB SQL over the
+# run_summary table; the tests compare the Spark job with it.
+REPORT_HISTORY_TREND_SQL = """
+SELECT run_id, generated_at, count(*) AS rows,
+       count(*) FILTER (WHERE severity = 'ERROR') AS error_rows,
+       count(*) FILTER (WHERE severity = 'WARN') AS warn_rows,
+       max(severity_rank) AS max_rank,
+       count(*) FILTER (WHERE metric = 'SECTION FAILED') AS section_failures,
+       generated_at = (SELECT max(generated_at) FROM run_summary) AS is_latest
+FROM run_summary
+GROUP BY run_id, generated_at
+"""
