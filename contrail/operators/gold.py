@@ -94,3 +94,54 @@ BUILDERS = {
     "time_block_performance": time_block_performance,
     "cancellation_analysis": cancellation_analysis,
 }
+
+
+def _duckdb_clean_rows() -> str:
+    from contrail.operators.versions import LATEST_BRONZE_DUCKDB_SQL
+
+    # The fifteen rule conditions, as stated in the rule table; a row is clean
+    # when none of them is TRUE.
+    conditions = [
+        "ingest_year IS NULL OR month IS NULL OR dayofmonth IS NULL",
+        "reporting_airline IS NULL",
+        "origin IS NULL OR dest IS NULL",
+        "distance IS NULL",
+        "month IS NOT NULL AND (month < 1 OR month > 12)",
+        "dayofmonth IS NOT NULL AND (dayofmonth < 1 OR dayofmonth > 31)",
+        "distance IS NOT NULL AND distance <= 0",
+        "depdelay IS NOT NULL AND (depdelay < -60 OR depdelay > 1440)",
+        "arrdelay IS NOT NULL AND (arrdelay < -60 OR arrdelay > 1440)",
+        "(deptime IS NOT NULL AND (deptime < 0 OR deptime > 2400)) OR "
+        "(arrtime IS NOT NULL AND (arrtime < 0 OR arrtime > 2400))",
+        "cancelled = 1 AND arrtime IS NOT NULL",
+        "cancelled = 1 AND arrdelay IS NOT NULL",
+        "cancelled = 0 AND diverted = 0 AND deptime IS NULL",
+        "airtime IS NOT NULL AND actualelapsedtime IS NOT NULL AND airtime > actualelapsedtime",
+        "origin IS NOT NULL AND origin = dest",
+    ]
+    any_rule = " OR ".join(f"({c})" for c in conditions)
+    return LATEST_BRONZE_DUCKDB_SQL + f""",
+clean AS (SELECT * FROM latest WHERE NOT coalesce({any_rule}, FALSE))"""
+
+
+# cancellation_analysis in DuckDB SQL, an independent statement for the tests.
+CANCELLATION_ANALYSIS_SQL = _duckdb_clean_rows() + """,
+by_code AS (
+  SELECT CAST(year AS INT) AS year, CAST(month AS INT) AS month, reporting_airline AS reporting_airline,
+         cancellationcode AS cancellation_code, count(*) AS flights,
+         count(*) FILTER (WHERE cancelled = 1) AS cancelled_flights
+  FROM clean GROUP BY 1, 2, 3, 4
+),
+totals AS (
+  SELECT *, sum(flights) OVER w AS total, sum(cancelled_flights) OVER w AS total_cancelled
+  FROM by_code WINDOW w AS (PARTITION BY year, month, reporting_airline)
+)
+SELECT year, month, reporting_airline,
+       CASE cancellation_code WHEN 'A' THEN 'Carrier' WHEN 'B' THEN 'Weather'
+            WHEN 'C' THEN 'National Air System' WHEN 'D' THEN 'Security' ELSE 'Unknown' END AS cancellation_reason,
+       cancellation_code, cancelled_flights,
+       ((20000 * cancelled_flights + total) // (2 * total)) / 100.0 AS cancellation_rate_pct,
+       ((20000 * cancelled_flights + total_cancelled) // (2 * total_cancelled)) / 100.0 AS reason_share_pct,
+       CAST(total AS BIGINT) AS airline_total_flights, CAST(total_cancelled AS BIGINT) AS airline_total_cancelled
+FROM totals WHERE cancelled_flights > 0
+"""

@@ -80,3 +80,33 @@ def version_comparison(scored_bronze: DataFrame) -> DataFrame:
         F.avg(F.when(is_prev, F.col("arrdelay"))).alias("prev_avg_arr_delay"),
         F.avg(F.when(is_latest, F.col("arrdelay"))).alias("latest_avg_arr_delay"),
     ))
+
+
+# Latest-version Bronze rows in DuckDB SQL over the landed_flights table: an
+# independent statement the tests compare Spark jobs with. It ends with an
+# open WITH list so a query can append its own steps.
+LATEST_BRONZE_DUCKDB_SQL = r"""
+WITH bronze AS (
+  SELECT *,
+         nullif(regexp_extract(source_file, 'year=(\d{4})', 1), '') AS ingest_year,
+         nullif(regexp_extract(source_file, 'month=(\d{2})', 1), '') AS ingest_month
+  FROM landed_flights
+),
+valid AS (SELECT * FROM bronze WHERE ingest_year IS NOT NULL AND ingest_month IS NOT NULL),
+newest AS (SELECT ingest_year, ingest_month, max(file_modified) AS newest FROM valid GROUP BY 1, 2),
+latest AS (
+  SELECT v.* FROM valid v JOIN newest n
+    ON v.ingest_year = n.ingest_year AND v.ingest_month = n.ingest_month AND v.file_modified = n.newest
+)"""
+
+MONTH_AXIS_MISMATCH_SQL = LATEST_BRONZE_DUCKDB_SQL + """,
+per_month AS (
+  SELECT ingest_year, ingest_month, count(*) AS rows,
+         count(*) FILTER (WHERE NOT coalesce(Year = CAST(ingest_year AS INT)
+                                             AND Month = CAST(ingest_month AS INT), FALSE)) AS other_month_rows
+  FROM latest GROUP BY 1, 2
+)
+SELECT make_date(CAST(ingest_year AS INT), CAST(ingest_month AS INT), 1) AS month, rows, other_month_rows,
+       ((20000 * other_month_rows + rows) // (2 * rows)) / 100.0 AS other_month_pct
+FROM per_month
+"""

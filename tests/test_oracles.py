@@ -1,5 +1,6 @@
 """The Spark jobs against independent DuckDB statements of the same results."""
 
+import datetime
 import os
 
 import duckdb
@@ -7,14 +8,17 @@ import pandas as pd
 import pytest
 
 from contrail import jobs
-from contrail.operators import acquisition, checks
+from contrail.operators import acquisition, checks, gold, versions
 
-TABLES = ["fetch_attempts", "ingestion_events", "run_summary"]
+TABLES = ["fetch_attempts", "ingestion_events", "run_summary", "landed_flights"]
 CASES = [
     ("classify_fetches", acquisition.CLASSIFY_FETCHES_SQL, ["attempt_id"]),
     ("acquisition_counts", acquisition.ACQUISITION_COUNTS_SQL, ["run_id"]),
     ("ingestion_month_history", acquisition.INGESTION_MONTH_HISTORY_SQL, ["year", "month"]),
     ("report_history_trend", checks.REPORT_HISTORY_TREND_SQL, ["run_id", "generated_at"]),
+    ("month_axis_mismatch", versions.MONTH_AXIS_MISMATCH_SQL, ["month"]),
+    ("cancellation_analysis", gold.CANCELLATION_ANALYSIS_SQL,
+     ["year", "month", "reporting_airline", "cancellation_code"]),
 ]
 
 
@@ -27,7 +31,11 @@ def normalize(df, keys):
                 series = series.dt.tz_convert("UTC").dt.tz_localize(None)
             out[col] = series.astype("datetime64[us]")
         elif out[col].dtype == object:
-            out[col] = out[col].where(out[col].notna(), None)
+            present = out[col].dropna()
+            if len(present) and isinstance(present.iloc[0], datetime.date):
+                out[col] = pd.to_datetime(out[col]).astype("datetime64[us]")
+            else:
+                out[col] = out[col].where(out[col].notna(), None)
     return out.sort_values(keys).reset_index(drop=True)
 
 
