@@ -82,7 +82,7 @@ def check_headers(new_files: DataFrame, schema: T.StructType) -> DataFrame:
     """
     expected = [f.name for f in schema.fields]
 
-    def compare(header: str | None) -> list[str]:
+    def compare(header):
         if header is None:
             return ["unreadable header"]
         return header_changes(expected, header_fields(header))

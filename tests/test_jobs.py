@@ -43,7 +43,7 @@ def test_percentiles_match_brute_force(spark, tables):
             assert getattr(r, f"p{p}") == exact_percentile(values, p / 100)
 
 
-def test_contract_columns_of_core_jobs(spark, tables):
+def test_output_columns_of_core_jobs(spark, tables):
     kpi = jobs.airline_monthly_kpi(spark, tables)
     assert len(kpi.columns) == 31 and kpi.columns[:3] == ["year", "month", "reporting_airline"]
     assert len(jobs.monthly_trend(spark, tables).columns) == 42
