@@ -26,12 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.graph import connected_components
+from contrail.llm.slices import TOKEN_BITS, count_shared, deal_slices, gather_slice, per_slice, rows_batch, slice_bits
 from contrail.llm.textwords import SPACES, TextHashes, find_words, mix, text_blocks
 from contrail.llm.work import free_name, stage
 
-TOKEN_BITS = 48
-# Sets whose tokens one task counts, roughly.
-SETS_A_SLICE = 4_000
 # Larger sets are first compared by this many of 256 parts of their tokens; the share must exceed 1 - similarity.
 SMALL_SET, PART = 96, 96
 LEADER_HASHES = 4
@@ -90,43 +88,6 @@ def unpack(packed: bytes) -> np.ndarray:
     return wide.reshape(-1).view("<u8")
 
 
-def _batch(rows: list[tuple], schema: str):
-    """An Arrow batch of rows for a schema of simple types."""
-    import pyarrow as pa
-
-    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
-    fields = [field.split() for field in schema.split(", ")]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([row[i] for row in rows], kinds[kind]) for i, (_, kind) in enumerate(fields)],
-        names=[name for name, _ in fields])
-
-
-def _per_slice(task, schema: str):
-    """A grouped Arrow function from a task body over batches."""
-    def run(table):
-        import pyarrow as pa
-
-        batches = list(task(table.to_batches()))
-        return pa.Table.from_batches(batches) if batches else pa.Table.from_batches([_batch([], schema)])
-    return run
-
-
-def _slices(tokens: np.ndarray, sizes: np.ndarray, keys: np.ndarray, bits: int) -> Iterator[tuple]:
-    """``(slice, keys, counts, tokens)``: the tokens dealt by their leading bits."""
-    part = tokens >> np.uint64(TOKEN_BITS - bits)
-    order = np.argsort(part, kind="stable")
-    owner = np.repeat(np.arange(len(sizes)), sizes)[order]
-    # The next 32 bits tell the tokens of one slice apart.
-    rest = ((tokens[order] << np.uint64(64 - TOKEN_BITS + bits)) >> np.uint64(32)).astype("<u4")
-    cuts = np.searchsorted(part[order], np.arange((1 << bits) + 1, dtype=np.uint64))
-    for number in range(1 << bits):
-        a, b = cuts[number], cuts[number + 1]
-        if a < b:
-            first = np.flatnonzero(np.r_[True, owner[a + 1:b] != owner[a:b - 1]])
-            counts = np.diff(np.r_[first, b - a]).astype("<i4")
-            yield number, keys[owner[a:b][first]].tobytes(), counts.tobytes(), rest[a:b].tobytes()
-
-
 MEASURED = "doc_id long, key long, size int, checked int, slice int, keys binary, counts binary, tokens binary"
 
 
@@ -146,8 +107,8 @@ def _measure(words: int, bits: int):
                 rows = [(ids[first + i], key, size, check, None, None, None, None) for i, (key, size, check)
                         in enumerate(zip(keys.tolist(), sizes.tolist(), checked.tolist(), strict=True))]
                 rows += [(None, None, None, None, *piece) for piece in
-                         _slices(tokens[sent], np.bincount(owner[sent], minlength=len(sizes)), keys, bits)]
-                yield _batch(rows, MEASURED)
+                         deal_slices(tokens[sent], np.bincount(owner[sent], minlength=len(sizes)), keys, bits)]
+                yield rows_batch(rows, MEASURED)
     return measure
 
 
@@ -156,35 +117,6 @@ def most_judged_whole() -> int:
     return SMALL_SET * LIMIT_NUMERATOR // LIMIT_DENOMINATOR
 
 
-def _gather(batches: Iterable) -> tuple[np.ndarray, ...]:
-    """``keys, owners, tokens`` of a slice; a set that came twice is taken once."""
-    keys, counts, tokens = [], [], []
-    for batch in batches:
-        columns = {name: batch.column(name).to_pylist() for name in ("keys", "counts", "tokens")}
-        keys += [np.frombuffer(x, "<i8") for x in columns["keys"]]
-        counts += [np.frombuffer(x, "<i4") for x in columns["counts"]]
-        tokens += [np.frombuffer(x, "<u4") for x in columns["tokens"]]
-    keys, counts, tokens = np.concatenate(keys), np.concatenate(counts), np.concatenate(tokens)
-    distinct, first = np.unique(keys, return_index=True)
-    taken = np.zeros(len(keys), bool)
-    taken[first] = True
-    owners = np.searchsorted(distinct, keys)
-    return distinct, np.repeat(owners, counts)[np.repeat(taken, counts)], tokens[np.repeat(taken, counts)]
-
-
-def _count_shared(batches: Iterable) -> Iterator:
-    """Per set, the number of its tokens in this slice that another set has too."""
-    keys, owners, tokens = _gather(batches)
-    ordered = np.sort(tokens)
-    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    at = np.minimum(np.searchsorted(repeated, tokens), max(0, len(repeated) - 1))
-    shared = repeated[at] == tokens if len(repeated) else np.zeros(len(tokens), bool)
-    number = np.bincount(owners[shared], minlength=len(keys))
-    found = np.flatnonzero(number)
-    if len(found):
-        yield _batch(list(zip(keys[found].tolist(), number[found].tolist(), strict=True)), "key long, shared int")
-
-
 def _sets_of(words: int):
     """Task body: each text's set as one row, with its smallest hashes under several orders."""
     def sets(batches: Iterable) -> Iterator:
@@ -202,7 +134,7 @@ def _sets_of(words: int):
                 rows = [(key, int(sizes[i]), packed[width * (ends[i] - sizes[i]):width * ends[i]],
                          np.array(hashes, "<u8").tobytes())
                         for i, key, *hashes in zip(filled, set_keys(tokens, sizes)[filled].tolist(), *least, strict=True)]
-                yield _batch(rows, "key long, size int, tokens binary, least binary")
+                yield rows_batch(rows, "key long, size int, tokens binary, least binary")
     return sets
 
 
@@ -218,7 +150,7 @@ def _verify(batches: Iterable) -> Iterator:
             if LIMIT_DENOMINATOR * common >= LIMIT_NUMERATOR * (len(both) - common):
                 rows.append((a[i], b[i]))
         if rows:
-            yield _batch(rows, "a long, b long")
+            yield rows_batch(rows, "a long, b long")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -257,8 +189,8 @@ def _deal_sets(bits: int):
                 continue
             rows = [(number, own, np.array([groups[k] for k in np.frombuffer(own, "<i8").tolist()], "<i8").tobytes(),
                      counts, tokens) for number, own, counts, tokens in
-                    _slices(np.concatenate(sets), np.array([len(x) for x in sets]), keys, bits)]
-            yield _batch(rows, "slice int, keys binary, groups binary, counts binary, tokens binary")
+                    deal_slices(np.concatenate(sets), np.array([len(x) for x in sets]), keys, bits)]
+            yield rows_batch(rows, "slice int, keys binary, groups binary, counts binary, tokens binary")
     return deal
 
 
@@ -269,7 +201,7 @@ def _find_crossing(batches: Iterable) -> Iterator:
     """Per set, its tokens in this slice that other groups have too, with the number of groups."""
     batches = list(batches)
     slice_number = int(batches[0].column("slice")[0].as_py())
-    keys, owners, tokens = _gather(batches)
+    keys, owners, tokens = gather_slice(batches)
     raw_keys = np.concatenate([np.frombuffer(x, "<i8") for b in batches for x in b.column("keys").to_pylist()])
     raw_groups = np.concatenate([np.frombuffer(x, "<i8") for b in batches for x in b.column("groups").to_pylist()])
     group = np.zeros(len(keys), np.int64)
@@ -285,7 +217,7 @@ def _find_crossing(batches: Iterable) -> Iterator:
     rows = [(int(keys[own[a]]), full[order[a:b]].astype("<u8").tobytes(), number[order[a:b]].astype("<i4").tobytes())
             for a, b in zip(cuts, np.r_[cuts[1:], len(own)], strict=True)] if len(cuts) else []
     if rows:
-        yield _batch(rows, CROSSING)
+        yield rows_batch(rows, CROSSING)
 
 
 def size_class(size: int) -> int:
@@ -327,7 +259,7 @@ def _mark(batches: Iterable) -> Iterator:
         for key, size, tokens, spread in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
             marks = index_marks(size, np.frombuffer(b"".join(tokens), "<u8"), np.frombuffer(b"".join(spread), "<i4"))
             for at in range(0, len(marks), 100_000):
-                yield _batch([(mark, key) for mark in marks[at:at + 100_000]], "mark long, key long")
+                yield rows_batch([(mark, key) for mark in marks[at:at + 100_000]], "mark long, key long")
 
 
 def crossing_links(sets: DataFrame, groups: DataFrame, bits: int) -> DataFrame:
@@ -336,7 +268,7 @@ def crossing_links(sets: DataFrame, groups: DataFrame, bits: int) -> DataFrame:
                     .select("key", F.coalesce("component", "key").alias("component"), "size", "tokens"), "grouped")
     crossing = (grouped.select("key", "component", "tokens")
                 .mapInArrow(_deal_sets(bits), "slice int, keys binary, groups binary, counts binary, tokens binary")
-                .groupBy("slice").applyInArrow(_per_slice(_find_crossing, CROSSING), CROSSING))
+                .groupBy("slice").applyInArrow(per_slice(_find_crossing, CROSSING), CROSSING))
     gathered = crossing.groupBy("key").agg(F.collect_list(F.struct("tokens", "spread")).alias("found"))
     marks = (gathered.join(grouped.select("key", "size"), "key").select("key", "size", "found.tokens", "found.spread")
              .select("key", "size", "tokens", "spread").mapInArrow(_mark, "mark long, key long"))
@@ -360,11 +292,11 @@ def join_near_copies(docs: DataFrame, words: int = 5, id_col: str = "doc_id", te
     it. Other columns are ignored.
     """
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    bits = min(16, max(1, (named.count() // SETS_A_SLICE).bit_length()))
+    bits = slice_bits(named.count())
     measured = stage(named.mapInArrow(_measure(words, bits), MEASURED), "measured")
     each = measured.where("slice is null").select("doc_id", "key", "size", "checked")
     shared = (measured.where("slice is not null").select("slice", "keys", "counts", "tokens")
-              .groupBy("slice").applyInArrow(_per_slice(_count_shared, "key long, shared int"), "key long, shared int")
+              .groupBy("slice").applyInArrow(per_slice(count_shared, "key long, shared int"), "key long, shared int")
               .groupBy("key").agg(F.sum("shared").alias("shared")))
     distinct = each.where("size > 0").groupBy("key").agg(F.first("size").alias("size"), F.first("checked").alias("checked"),
                                                         F.min("doc_id").alias("doc_id"))

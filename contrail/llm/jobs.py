@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import chat, exact_dedup, jaccard_join, mixing, packing, token_files, toxicity, warc
+from contrail.llm import chat, embedding_dedup, exact_dedup, jaccard_join, mixing, packing, token_files, toxicity, warc
+from contrail.llm.repeated_text import find_repeated_text
 from contrail.llm.tokens import vocabulary
 from contrail.llm.work import stage
 from contrail.session import new_work_dir
@@ -69,3 +70,16 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share three quarters of their five-word shingles."""
     return jaccard_join.join_near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with nearly the same direction, within each label."""
+    return embedding_dedup.link_near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages that occurred before."""
+    found = find_repeated_text(read_table(spark, tables_dir, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        "kept_sha256")

@@ -36,7 +36,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-_CODES = mix(LOWER.astype(np.uint64) + np.uint64(1))
+_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def text_blocks(column, most_bytes: int = BLOCK_BYTES, most_rows: int = BLOCK_ROWS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -61,11 +61,11 @@ def text_blocks(column, most_bytes: int = BLOCK_BYTES, most_rows: int = BLOCK_RO
 
 
 class TextHashes:
-    """Hashes of parts of a block of texts, A-Z as a-z."""
+    """Hashes of parts of a block of texts, by default with A-Z as a-z."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, fold: bool = True):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_CODES[data] * _powers(BASE, len(data)), out=self.sums[1:])
+        np.cumsum((_CODES[LOWER] if fold else _CODES)[data] * _powers(BASE, len(data)), out=self.sums[1:])
         self.shift = _powers(INVERSE, len(data) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
