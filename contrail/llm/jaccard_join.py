@@ -20,6 +20,8 @@ Three steps keep this small, and none of them loses a link:
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,6 +35,10 @@ from contrail.llm.work import free_name, stage
 # Larger sets are first compared by this many of 256 parts of their tokens; the share must exceed 1 - similarity.
 SMALL_SET, PART = 96, 96
 LEADER_HASHES = 4
+# Each set has a sketch of so many 64-bit words: a bit is 1 if an odd number of tokens fall on it.
+SKETCH_WORDS = 8
+# Sets that a task takes out of their packed form at a time.
+SETS_AT_ONCE = 1_000
 # Tokens in up to so many groups of sets are rare.
 RARE = 8
 LIMIT_NUMERATOR, LIMIT_DENOMINATOR = 75, 100
@@ -117,6 +123,17 @@ def most_judged_whole() -> int:
     return SMALL_SET * LIMIT_NUMERATOR // LIMIT_DENOMINATOR
 
 
+SETS = ", ".join(["key long, size int, tokens binary, least binary", *(f"odd{k} long" for k in range(SKETCH_WORDS))])
+
+
+def sketches(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per set, the parities of its tokens; two sets differ in at least as many tokens as bits."""
+    bits = 64 * SKETCH_WORDS
+    place = np.repeat(np.arange(len(sizes)), sizes) * bits + (mix(tokens) % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(place, minlength=len(sizes) * bits) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(-1, bits), axis=1).view(np.int64)
+
+
 def _sets_of(words: int):
     """Task body: each text's set as one row, with its smallest hashes under several orders."""
     def sets(batches: Iterable) -> Iterator:
@@ -129,18 +146,18 @@ def _sets_of(words: int):
                     continue
                 least = [np.minimum.reduceat(mix(tokens + np.uint64(k << 50)), starts).tolist()
                          for k in range(1, LEADER_HASHES + 1)]
-                packed = pack(tokens)
+                packed, odd = pack(tokens), sketches(tokens, sizes)
                 width = TOKEN_BITS // 8
                 rows = [(key, int(sizes[i]), packed[width * (ends[i] - sizes[i]):width * ends[i]],
-                         np.array(hashes, "<u8").tobytes())
+                         np.array(hashes, "<u8").tobytes(), *odd[i].tolist())
                         for i, key, *hashes in zip(filled, set_keys(tokens, sizes)[filled].tolist(), *least, strict=True)]
-                yield rows_batch(rows, "key long, size int, tokens binary, least binary")
+                yield rows_batch(rows, SETS)
     return sets
 
 
 def _verify(batches: Iterable) -> Iterator:
     """Of pairs with both sets, those that reach the limit."""
-    for batch in batches:
+    for batch in (whole.slice(at, SETS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, SETS_AT_ONCE)):
         a, b, first, second = (batch.column(i).to_pylist() for i in range(4))
         rows = []
         for i in range(len(a)):
@@ -167,14 +184,15 @@ def _close(a: str, b: str):
 
 
 def leader_links(sets: DataFrame) -> DataFrame:
-    """Verified links from each set to the smallest key that has one of the same smallest hashes."""
+    """Verified links from each set to one other that has the same smallest hash, for each kind of hash."""
     width = 8
     least = F.array(*(F.xxhash64(F.lit(k), F.substring("least", 1 + width * k, width)) for k in range(LEADER_HASHES)))
     marked = sets.select("key", "size", F.explode(least).alias("mark"))
-    leaders = marked.groupBy("mark").agg(F.min(F.struct("key", "size")).alias("leader"), F.count("*").alias("n"))
+    leaders = marked.groupBy("mark").agg(
+        F.min(F.struct(F.xxhash64("mark", "key").alias("draw"), "key", "size")).alias("leader"), F.count("*").alias("n"))
     pairs = (marked.join(leaders.where("n > 1"), "mark").where(F.col("key") != F.col("leader.key"))
              .where(_close("size", "leader.size"))
-             .select(F.col("leader.key").alias("a"), F.col("key").alias("b")).distinct())
+             .select(F.least("leader.key", "key").alias("a"), F.greatest("leader.key", "key").alias("b")).distinct())
     return verified(pairs, sets)
 
 
@@ -184,13 +202,12 @@ def _deal_sets(bits: int):
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
             groups = dict(zip(keys.tolist(), batch.column(1).to_pylist(), strict=True))
-            sets = [unpack(x) for x in batch.column(2).to_pylist()]
-            if not sets:
-                continue
-            rows = [(number, own, np.array([groups[k] for k in np.frombuffer(own, "<i8").tolist()], "<i8").tobytes(),
-                     counts, tokens) for number, own, counts, tokens in
-                    deal_slices(np.concatenate(sets), np.array([len(x) for x in sets]), keys, bits)]
-            yield rows_batch(rows, "slice int, keys binary, groups binary, counts binary, tokens binary")
+            for at in range(0, len(keys), SETS_AT_ONCE):
+                sets = [unpack(x) for x in batch.column(2)[at:at + SETS_AT_ONCE].to_pylist()]
+                rows = [(number, own, np.array([groups[k] for k in np.frombuffer(own, "<i8").tolist()], "<i8").tobytes(),
+                         counts, tokens) for number, own, counts, tokens in
+                        deal_slices(np.concatenate(sets), np.array([len(x) for x in sets]), keys[at:at + SETS_AT_ONCE], bits)]
+                yield rows_batch(rows, "slice int, keys binary, groups binary, counts binary, tokens binary")
     return deal
 
 
@@ -253,29 +270,45 @@ def index_marks(size: int, tokens: np.ndarray, spread: np.ndarray) -> list[int]:
     return marks
 
 
+MARKS = "mark long, key long, crossing int"
+
+
 def _mark(batches: Iterable) -> Iterator:
-    """Task body: ``(mark, key)`` entries from each set's crossing tokens."""
+    """Task body: index entries of each set, with the number of its crossing tokens."""
     for batch in batches:
         for key, size, tokens, spread in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
-            marks = index_marks(size, np.frombuffer(b"".join(tokens), "<u8"), np.frombuffer(b"".join(spread), "<i4"))
+            tokens = np.frombuffer(b"".join(tokens), "<u8")
+            crossing, marks = len(tokens), index_marks(size, tokens, np.frombuffer(b"".join(spread), "<i4"))
             for at in range(0, len(marks), 100_000):
-                yield rows_batch([(mark, key) for mark in marks[at:at + 100_000]], "mark long, key long")
+                yield rows_batch([(mark, key, crossing) for mark in marks[at:at + 100_000]], MARKS)
 
 
-def crossing_links(sets: DataFrame, groups: DataFrame, bits: int) -> DataFrame:
+def crossing_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Verified links between sets of different groups (``node, component``); sets in none are their own."""
+    odd = [f"odd{k}" for k in range(SKETCH_WORDS)]
     grouped = stage(sets.join(groups.select(F.col("node").alias("key"), "component"), "key", "left")
-                    .select("key", F.coalesce("component", "key").alias("component"), "size", "tokens"), "grouped")
+                    .select("key", F.coalesce("component", "key").alias("component"), "size", "tokens", *odd), "grouped")
+    bits = slice_bits(grouped.count())
     crossing = (grouped.select("key", "component", "tokens")
                 .mapInArrow(_deal_sets(bits), "slice int, keys binary, groups binary, counts binary, tokens binary")
                 .groupBy("slice").applyInArrow(per_slice(_find_crossing, CROSSING), CROSSING))
     gathered = crossing.groupBy("key").agg(F.collect_list(F.struct("tokens", "spread")).alias("found"))
     marks = (gathered.join(grouped.select("key", "size"), "key").select("key", "size", "found.tokens", "found.spread")
-             .select("key", "size", "tokens", "spread").mapInArrow(_mark, "mark long, key long"))
-    entries = stage(marks.distinct().join(grouped.select("key", "component", "size"), "key"), "marks")
+             .select("key", "size", "tokens", "spread").mapInArrow(_mark, MARKS))
+    entries = stage(marks.distinct().join(grouped.select("key", "component", "size", *odd), "key"), "marks")
     left, right = (entries.select("mark", F.col("key").alias(k), F.col("component").alias(f"group_{k}"),
-                                  F.col("size").alias(f"size_{k}")) for k in "ab")
+                                  F.col("size").alias(f"size_{k}"), F.col("crossing").alias(f"crossing_{k}"),
+                                  *(F.col(c).alias(f"{c}_{k}") for c in odd))
+                   for k in "ab")
+    # Sets of different groups have only crossing tokens in common.
+    most_common = F.least("crossing_a", "crossing_b").cast("long")
+    reachable = ((LIMIT_DENOMINATOR + LIMIT_NUMERATOR) * most_common
+                 >= LIMIT_NUMERATOR * (F.col("size_a").cast("long") + F.col("size_b")))
+    apart = reduce(add, (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in odd))
+    near_enough = ((LIMIT_DENOMINATOR + LIMIT_NUMERATOR) * apart
+                   <= (LIMIT_DENOMINATOR - LIMIT_NUMERATOR) * (F.col("size_a").cast("long") + F.col("size_b")))
     pairs = (left.join(right, "mark").where("group_a < group_b").where(_close("size_a", "size_b"))
+             .where(reachable).where(near_enough)
              .select("a", "b").distinct())
     return verified(pairs, sets)
 
@@ -305,10 +338,10 @@ def join_near_copies(docs: DataFrame, words: int = 5, id_col: str = "doc_id", te
                   .where(F.coalesce("shared", F.lit(0)) >= F.col("checked") - allowed).select("key", "doc_id"), "open")
     texts = named.join(open_.select(F.col("doc_id").alias("open_id")).distinct(),
                        F.col("doc_id").eqNullSafe(F.col("open_id")), "left_semi")
-    sets = stage(texts.select("text").mapInArrow(_sets_of(words), "key long, size int, tokens binary, least binary")
+    sets = stage(texts.select("text").mapInArrow(_sets_of(words), SETS)
                  .join(open_.select("key"), "key", "left_semi").dropDuplicates(["key"]), "sets")
     near = stage(leader_links(sets), "near")
-    across = crossing_links(sets, connected_components(near), bits)
+    across = crossing_links(sets, connected_components(near))
     roots = connected_components(near.union(across)).select(F.col("node").alias("key"), "component")
     rooted = (each.join(roots, "key", "left")
               .withColumn("root", F.when(F.col("size") > 0, F.coalesce("component", "key"))))

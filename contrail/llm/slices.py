@@ -13,7 +13,7 @@ import numpy as np
 
 TOKEN_BITS = 48
 # Texts whose tokens make up about one slice.
-TEXTS_A_SLICE = 4_000
+TEXTS_A_SLICE = 16_000
 
 
 def slice_bits(texts: int) -> int:
