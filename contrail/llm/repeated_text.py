@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.slices import TOKEN_BITS, deal_slices, gather_slice, per_slice, rows_batch, slice_bits
-from contrail.llm.textwords import TextHashes, text_blocks
+from contrail.llm.textwords import TextHashes, mix, text_blocks
 from contrail.llm.work import stage
 
 LENGTH, GRAM = 100, 32
@@ -79,7 +79,8 @@ def cover_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     begin = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (np.diff(starts) > 1)])
     end = np.r_[begin[1:], len(starts)] - 1
     places = chosen[owner[begin]]
-    return places, hashes[places] >> np.uint64(64 - TOKEN_BITS), starts[begin], starts[end]
+    # Chosen hashes are low ones; mixed again, they spread evenly over the slices.
+    return places, mix(hashes[places]) >> np.uint64(64 - TOKEN_BITS), starts[begin], starts[end]
 
 
 def _send_tokens(bits: int):

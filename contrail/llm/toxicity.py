@@ -24,7 +24,7 @@ FEATURE_BITS = 19
 PREFIXES = (4, 5)
 CHAIN_WORDS = 64
 # Labelled documents the model is fitted on, at most.
-TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 6_000
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1_500, 3_000
 # Least evidence that a feature marks toxic documents: the log-likelihood gain of its counts.
 LEAST_EVIDENCE = 10.0
 SCORE_SCHEMA = "doc_id long, score double, spans array<struct<start:int,end:int>>"
