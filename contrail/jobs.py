@@ -27,6 +27,8 @@ from contrail.streaming import bronze as bronze_stream
 from contrail.streaming import silver as silver_stream
 
 # Reporting date of a run unless one is given, and the publication lag.
+# Least size of an archive, and of its CSV, in the table of abridged archives.
+SMALL_ARCHIVE_BYTES = 20_000
 DEFAULT_AS_OF = date(2025, 10, 16)
 # First month of a reprocess request unless one is given.
 DEFAULT_REPROCESS_START = "2024-11"
@@ -401,7 +403,7 @@ def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- acquisition runs
 
-def extract_archives(spark: SparkSession, tables_dir: str, min_bytes: int = 20_000) -> DataFrame:
+def extract_archives(spark: SparkSession, tables_dir: str, min_bytes: int = SMALL_ARCHIVE_BYTES) -> DataFrame:
     """Land the archives' first CSV members into a fresh landing tree; one outcome per archive."""
     work = new_work_dir(spark, "acquisition")
     outcomes = acquisition_runs.extract_archives(spark, Inputs(spark, tables_dir).table("archives"),
@@ -429,7 +431,8 @@ def monthly_acquisition(spark: SparkSession, tables_dir: str, as_of: date = DEFA
     try:
         result = acquisition_runs.monthly_acquisition(
             spark, f"{work}/landing", inputs.table("landing_files"), inputs.table("fetch_attempts"),
-            inputs.table("archives"), f"{work}/ingestion_events", f"{work}/outcomes", as_of)
+            inputs.table("archives"), f"{work}/ingestion_events", f"{work}/outcomes", as_of,
+            archive_min_bytes=SMALL_ARCHIVE_BYTES)
         appended = result.appended
     except acquisition_runs.AcquisitionFailed as failed:
         appended = failed.appended

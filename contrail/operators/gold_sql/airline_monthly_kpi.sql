@@ -22,7 +22,8 @@ counts AS (
     COUNT_IF(op AND arrdelay <= 15) AS on_time_flights,
     ROUND(AVG(CASE WHEN nc THEN depdelay END), 2) AS avg_dep_delay_min,
     ROUND(AVG(CASE WHEN nc THEN arrdelay END), 2) AS avg_arr_delay_min,
-    PERCENTILE_APPROX(CASE WHEN op THEN arrdelay END, ARRAY(0.5, 0.9)) AS arr_delay_pcts,
+    PERCENTILE_DISC(0.5) WITHIN GROUP (ORDER BY CASE WHEN op THEN arrdelay END) AS p50,
+    PERCENTILE_DISC(0.9) WITHIN GROUP (ORDER BY CASE WHEN op THEN arrdelay END) AS p90,
     COUNT_IF(op AND arrdelay <= 0) AS flights_early_or_ontime,
     COUNT_IF(op AND arrdelay > 0 AND arrdelay <= 15) AS flights_delayed_1_to_15,
     COUNT_IF(op AND arrdelay > 15 AND arrdelay <= 60) AS flights_delayed_16_to_60,
@@ -49,8 +50,8 @@ SELECT
   CAST(ROUND(TRY_DIVIDE(100.0 * cancelled_flights, total_flights), 2) AS DOUBLE) AS cancellation_rate,
   CAST(ROUND(TRY_DIVIDE(100.0 * operated_flights, total_flights), 2) AS DOUBLE) AS completion_factor,
   avg_dep_delay_min, avg_arr_delay_min,
-  ROUND(arr_delay_pcts[0], 2) AS p50_arr_delay_min,
-  ROUND(arr_delay_pcts[1], 2) AS p90_arr_delay_min,
+  ROUND(p50, 2) AS p50_arr_delay_min,
+  ROUND(p90, 2) AS p90_arr_delay_min,
   flights_early_or_ontime, flights_delayed_1_to_15, flights_delayed_16_to_60,
   flights_delayed_61_to_120, flights_delayed_over_120,
   avg_taxi_out_min, avg_taxi_in_min, avg_airtime_min, avg_distance_miles,

@@ -18,7 +18,7 @@ groups AS (
     COUNT_IF(op AND arrdelay <= 15) AS on_time_flights,
     ROUND(AVG(CASE WHEN nc THEN depdelay END), 2) AS avg_dep_delay_min,
     ROUND(AVG(CASE WHEN nc THEN arrdelay END), 2) AS avg_arr_delay_min,
-    PERCENTILE_APPROX(CASE WHEN op THEN arrdelay END, 0.9) AS p90,
+    PERCENTILE_DISC(0.9) WITHIN GROUP (ORDER BY CASE WHEN op THEN arrdelay END) AS p90,
     ROUND(AVG(CASE WHEN nc THEN airtime END), 2) AS avg_airtime_min,
     ROUND(AVG(CASE WHEN nc THEN distance END), 2) AS avg_distance_miles
   FROM flights

@@ -1,16 +1,15 @@
-"""Approximate arrival-delay distributions.
-
-``percentile_approx`` keeps a mergeable quantile sketch per group, so the
-percentiles are computed with partial aggregation and a bounded state per
-group, even for a route that holds a large share of all flights. At the
-default accuracy (10,000) the rank error is at most 1/10,000 of the group, and
-groups under 10,000 rows are exact. The value returned is the smallest one with
-at least the requested share of values at or below it.
+"""Exact arrival-delay distributions.
+
+``percentile_disc`` keeps the number of flights per distinct delay, so partial
+aggregation works and a group's state is bounded by the distinct minutes that
+the delay rules allow, even for a route that holds a large share of all
+flights. The value returned is the smallest one with at least the requested
+share of values at or below it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Percentiles of the carrier-month distribution, in output order.
@@ -23,18 +22,18 @@ def operated_with_delay(clean: DataFrame) -> DataFrame:
                        & F.col("arrdelay").isNotNull())
 
 
+def _percentile(percent: int) -> Column:
+    return F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY arrdelay)").cast("double")
+
+
 def arrival_delay_percentiles(clean: DataFrame) -> DataFrame:
     """Quartiles and tail percentiles of arrival delay per carrier and month."""
-    shares = [p / 100 for p in CARRIER_PERCENTILES]
-    agg = (operated_with_delay(clean)
-           .groupBy(F.col("year").cast("int").alias("year"),
-                    F.col("month").cast("int").alias("month"),
-                    "reporting_airline")
-           .agg(F.count(F.lit(1)).alias("operated_flights"),
-                F.percentile_approx("arrdelay", shares).alias("pcts")))
-    return agg.select("year", "month", "reporting_airline", "operated_flights",
-                      *[F.col("pcts")[i].cast("double").alias(f"p{p}")
-                        for i, p in enumerate(CARRIER_PERCENTILES)])
+    return (operated_with_delay(clean)
+            .groupBy(F.col("year").cast("int").alias("year"),
+                     F.col("month").cast("int").alias("month"),
+                     "reporting_airline")
+            .agg(F.count(F.lit(1)).alias("operated_flights"),
+                 *(_percentile(p).alias(f"p{p}") for p in CARRIER_PERCENTILES)))
 
 
 def route_delay_percentiles(clean: DataFrame) -> DataFrame:
@@ -42,4 +41,4 @@ def route_delay_percentiles(clean: DataFrame) -> DataFrame:
     return (operated_with_delay(clean)
             .groupBy("origin", "dest")
             .agg(F.count(F.lit(1)).alias("operated_flights"),
-                 F.percentile_approx("arrdelay", 0.9).cast("double").alias("p90")))
+                 _percentile(90).alias("p90")))

@@ -13,7 +13,9 @@ from __future__ import annotations
 import datetime as dt
 import io
 import re
+import uuid
 import zipfile
+import zlib
 from dataclasses import dataclass
 from datetime import date
 
@@ -63,8 +65,9 @@ def land_archive(path: str, length: int, content: bytes, landing_root: str, min_
 
     First match wins: archive below the floor or not a readable ZIP is
     not_published; no CSV member is failed; a CSV below the floor is
-    not_published; otherwise landed. Sizes are checked before anything is
-    written.
+    not_published; a name without a month is failed; otherwise landed, unless
+    the member turns out damaged, which is not_published. Sizes are checked
+    before anything is written.
     """
     month = archive_month(path)
     row = dict.fromkeys(OUTCOME_COLUMNS)
@@ -85,17 +88,24 @@ def land_archive(path: str, length: int, content: bytes, landing_root: str, min_
         row["status"] = "failed"
     elif first_csv.file_size < min_bytes:
         row["status"] = "not_published"
+    elif month is None:
+        row["status"] = "failed"
     else:
         row["status"] = "landed"
-    if row["status"] == "landed" and month is not None:
         filesystem, base = _filesystem(landing_root)
         folder = f"{base.rstrip('/')}/year={month.year:04d}/month={month.month:02d}"
         target = f"{folder}/flights_{month.year:04d}_{month.month:02d}.csv"
         filesystem.create_dir(folder, recursive=True)
-        staging = target + ".incoming"
-        with archive.open(first_csv) as src, filesystem.open_output_stream(staging) as dst:
-            while chunk := src.read(1 << 20):
-                dst.write(chunk)
+        staging = f"{target}.{uuid.uuid4().hex}.incoming"
+        try:
+            with archive.open(first_csv) as src, filesystem.open_output_stream(staging) as dst:
+                while chunk := src.read(1 << 20):
+                    dst.write(chunk)
+        except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+            # The member is damaged: drop what was staged here and keep any earlier good file.
+            filesystem.delete_file(staging)
+            row["status"] = "not_published"
+            return row
         filesystem.move(staging, target)
         row["landed_path"] = target
     return row
@@ -151,15 +161,17 @@ class AcquisitionResult:
 
 def monthly_acquisition(spark: SparkSession, landing_root: str, listing: DataFrame, attempts: DataFrame,
                         archives: DataFrame | None, log_path: str, outcomes_path: str, as_of: date,
-                        min_bytes: int = MIN_FILE_BYTES, raise_on_failure: bool = True) -> AcquisitionResult:
+                        archive_min_bytes: int = MIN_FILE_BYTES,
+                        raise_on_failure: bool = True) -> AcquisitionResult:
     """Plan, land the downloaded archives, classify and log every attempt.
 
     ``listing`` is the landing tree listing the plan starts from; ``attempts``
-    the download outcomes of this run. Raises :class:`AcquisitionFailed`
+    the download outcomes of this run; archives below ``archive_min_bytes``
+    are not landed. Raises :class:`AcquisitionFailed`
     after logging when any attempt failed.
     """
     plan = acquisition_plan(landed_months(listing), as_of)
-    outcomes = extract_archives(spark, archives, landing_root, outcomes_path, min_bytes) \
+    outcomes = extract_archives(spark, archives, landing_root, outcomes_path, archive_min_bytes) \
         if archives is not None else None
     classified = classify_fetches(attempts)
     appended = ingestion_log_rows(classified)

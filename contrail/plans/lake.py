@@ -13,7 +13,7 @@ failure rewrites the same partitions instead of adding rows twice.
 
 Nothing is deleted. Readers select the current partitions instead:
 
-* Bronze and Silver keep each ingest month's newest file version;
+* Bronze and Silver keep each ingest month's files of the newest modification time;
 * a Silver version rebuilt by reprocessing is read from its newest rebuild
   batch only (recorded in ``ops/silver_rebuilds``);
 * a Gold month refreshed incrementally is read from its newest refresh only
@@ -21,8 +21,7 @@ Nothing is deleted. Readers select the current partitions instead:
   empty for readers too.
 
 The selection tables hold one row per partition, never per flight, and are
-broadcast into the semi-joins; Spark's dynamic partition pruning then skips
-the files of partitions that are not current.
+broadcast into the semi-joins.
 """
 
 from __future__ import annotations
@@ -115,13 +114,19 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
 
 
 def latest_versions(bronze: DataFrame) -> DataFrame:
-    """Newest file version of each ingest month (one row per month)."""
-    return (bronze.select(*VERSION).distinct().groupBy(*MONTH)
-            .agg(F.max("file_version").alias("file_version")))
+    """The file versions readers see: of each ingest month, all with the newest modification time.
+
+    Several files of one month may have been modified at the same time.
+    """
+    written = F.substring_index("file_version", "-", 1)
+    newest = (bronze.select(*VERSION).distinct().groupBy(*MONTH)
+              .agg(F.max(written).alias("newest"), F.collect_set("file_version").alias("versions")))
+    return (newest.select(*MONTH, "newest", F.explode("versions").alias("file_version"))
+            .where(written == F.col("newest")).drop("newest"))
 
 
 def current_bronze(bronze: DataFrame) -> DataFrame:
-    """Bronze rows of each month's newest file version."""
+    """Bronze rows of each month's newest files."""
     return bronze.join(F.broadcast(latest_versions(bronze)), VERSION, "left_semi").select(*bronze.columns)
 
 

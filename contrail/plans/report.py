@@ -26,9 +26,6 @@ REPORT_SCHEMA = ("run_id string, generated_at timestamp, section string, seq int
                  "severity_rank int, metric string, value string, detail string")
 SECTIONS = ("1. Verdict", "2. Acquisition", "3. Coverage", "4. Reconciliation", "5. Data quality",
             "6. Pipeline", "7. Gold", "8. Volume")
-MONTHS_LISTED = 12
-RECOMPUTES_LISTED = 6
-DROPOUTS_LISTED = 10
 FAILURE_DETAIL_CHARS = 400
 
 Line = tuple[str, str, str, str | None]  # severity, metric, value, detail
@@ -38,8 +35,8 @@ def _ym(d) -> str:
     return "" if d is None else f"{d.year:04d}-{d.month:02d}"
 
 
-def _listed(values: list[str], limit: int) -> str:
-    return ", ".join(values[:limit]) or "none"
+def _listed(values: list[str]) -> str:
+    return ", ".join(values) or "none"
 
 
 class ReportInputs:
@@ -74,11 +71,11 @@ def coverage_lines(inp: ReportInputs) -> list[Line]:
     lines: list[Line] = [(INFO, "Month range", f"{_ym(rng.first_month)} → {_ym(rng.last_month)}",
                           f"{rng.months_present} months present")]
     gaps = [_ym(r.month) for r in checks.coverage_gaps(months).orderBy("month").collect()]
-    lines.append((WARN if gaps else INFO, "Gaps inside range", str(len(gaps)), _listed(gaps, MONTHS_LISTED)))
+    lines.append((WARN if gaps else INFO, "Gaps inside range", str(len(gaps)), _listed(gaps)))
     if inp.landed_months is not None:
         empty = [_ym(r.month) for r in checks.empty_months(inp.landed_months, months).orderBy("month").collect()]
         if empty:
-            lines.append((ERROR, "Months with zero rows", str(len(empty)), _listed(empty, MONTHS_LISTED)))
+            lines.append((ERROR, "Months with zero rows", str(len(empty)), _listed(empty)))
     fresh = checks.freshness(months, inp.as_of).first()
     behind = fresh.months_behind
     lines.append((fresh.severity, "Freshness", "up to date" if behind <= 0 else f"{behind} month(s) behind",
@@ -147,7 +144,7 @@ def pipeline_lines(newest_update: DataFrame | None) -> list[Line]:
     recomputed = [r.flow for r in techniques if r.gold_recompute]
     if recomputed:
         lines.append((WARN, "Gold full recomputes", str(len(recomputed)),
-                      _listed(recomputed, RECOMPUTES_LISTED)))
+                      _listed(recomputed)))
     for r in checks.flow_durations(newest_update).collect():
         lines.append((INFO, f"{r.flow} · duration", f"{r.secs}s", f"{r.rows_out:,} rows written"))
     err = checks.flow_errors(newest_update).first()
@@ -174,7 +171,7 @@ def volume_lines(inp: ReportInputs) -> list[Line]:
                           f"{vol.flights:,} this month · {vol.trailing_avg:,.0f} avg of previous "
                           f"{vol.prior_months}" + (" — possible partial file" if vol.severity != INFO else ""))]
     gone = [r.reporting_airline for r in checks.carrier_dropouts(kpi).orderBy("reporting_airline").collect()]
-    lines.append((WARN if gone else INFO, "Carriers dropped out", str(len(gone)), _listed(gone, DROPOUTS_LISTED)))
+    lines.append((WARN if gone else INFO, "Carriers dropped out", str(len(gone)), _listed(gone)))
     return lines
 
 

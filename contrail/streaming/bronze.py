@@ -95,7 +95,7 @@ def check_headers(new_files: DataFrame, schema: T.StructType) -> DataFrame:
 
 def stop_on_header_drift(checked: DataFrame) -> None:
     """Raise before streaming when any new file's header changed."""
-    drifted = checked.where(~F.col("header_matches")).limit(20).collect()
+    drifted = checked.where(~F.col("header_matches")).collect()
     if drifted:
         lines = [f"{r.path}: {', '.join(r.changes)}" for r in drifted]
         raise HeaderDriftError("landing header changed:\n" + "\n".join(lines))
