@@ -202,6 +202,14 @@ def rule_violation_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.rule_violation_trend(Inputs(spark, tables_dir).rejected())
 
 
+def rule_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.rule_first_seen(rule_violation_trend(spark, tables_dir))
+
+
+def carrier_otp_percentile_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return percentiles.carrier_percentile_trend(arrival_delay_percentiles(spark, tables_dir))
+
+
 def month_status_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     return audits.month_status_board(inputs.landed_months(), inputs.bronze(), inputs.silver())

@@ -50,6 +50,19 @@ def rule_violation_trend(rejected: DataFrame) -> DataFrame:
                     pct("violations", "month_rejected_rows").alias("share_pct")))
 
 
+def rule_first_seen(trend: DataFrame) -> DataFrame:
+    """When each rule fired first, last and most, from the rows of ``rule_violation_trend``.
+
+    Of months with equally many violations the earliest is the peak.
+    """
+    earliest_peak = F.max(F.struct("violations", (-F.unix_date("month")).alias("earlier"))).alias("peak")
+    return (trend.groupBy("code")
+            .agg(F.min("month").alias("first_month"), F.max("month").alias("latest_month"), earliest_peak)
+            .select("code", "first_month", "latest_month",
+                    F.date_from_unix_date((-F.col("peak.earlier")).cast("int")).alias("peak_month"),
+                    F.col("peak.violations").alias("peak_violations")))
+
+
 def month_status_board(landed: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """One status line per calendar month: landing, versions, rows and quality.
 

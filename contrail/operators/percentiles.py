@@ -9,7 +9,7 @@ share of values at or below it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Percentiles of the carrier-month distribution, in output order.
@@ -42,3 +42,16 @@ def route_delay_percentiles(clean: DataFrame) -> DataFrame:
             .groupBy("origin", "dest")
             .agg(F.count(F.lit(1)).alias("operated_flights"),
                  _percentile(90).alias("p90")))
+
+
+def carrier_percentile_trend(percentiles: DataFrame) -> DataFrame:
+    """Change of each carrier's median and 90th-percentile delay since its previous month with flights.
+
+    ``percentiles`` has the rows of :func:`arrival_delay_percentiles`.
+    """
+    before = Window.partitionBy("reporting_airline").orderBy("year", "month")
+    return percentiles.select(
+        "year", "month", "reporting_airline", "operated_flights", "p50", "p90",
+        F.lag("p50").over(before).alias("prev_p50"), F.lag("p90").over(before).alias("prev_p90"),
+        (F.col("p50") - F.lag("p50").over(before)).alias("p50_change"),
+        (F.col("p90") - F.lag("p90").over(before)).alias("p90_change"))

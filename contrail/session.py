@@ -27,12 +27,18 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "contrail", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with contrail's settings."""
+    """Create (or reuse) a session with contrail's settings.
+
+    Without ``shuffle_partitions`` a local session gets 8; a cluster keeps its own setting.
+    """
     builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.ui.enabled", "false"))
+    if shuffle_partitions is None and master.startswith("local") and not master.startswith("local-cluster"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**DEFAULT_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

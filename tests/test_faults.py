@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from contrail.operators import percentiles
+from contrail.operators import audits, percentiles
 from contrail.plans import acquisition, lake
 
 
@@ -50,3 +50,22 @@ def test_damaged_member_is_not_published_and_keeps_the_good_file(tmp_path):
     files = [p for p in tmp_path.rglob("*") if p.is_file()]
     assert [p.name for p in files] == ["flights_2025_06.csv"] and files[0].read_text().startswith("0,0\n1,919\n")
     assert acquisition.land_archive("/x/notes.zip", len(good), good, root, 1000)["status"] == "failed"
+
+
+def test_carrier_trend_compares_with_the_previous_month_that_has_flights(spark):
+    rows = spark.createDataFrame([(2025, 1, "XX", 5, 1.0, 9.0), (2025, 4, "XX", 6, 3.0, 4.0), (None, 2, "XX", 1, 0.0, 0.0),
+                                  (2025, 1, "xx", 5, 7.0, 7.0)],
+                                 "year int, month int, reporting_airline string, operated_flights long, p50 double, p90 double")
+    found = {(r.year, r.month, r.reporting_airline): (r.prev_p50, r.prev_p90, r.p50_change, r.p90_change)
+             for r in percentiles.carrier_percentile_trend(rows).collect()}
+    assert found == {(None, 2, "XX"): (None,) * 4, (2025, 1, "XX"): (0.0, 0.0, 1.0, 9.0),
+                     (2025, 4, "XX"): (1.0, 9.0, 2.0, -5.0), (2025, 1, "xx"): (None,) * 4}
+
+
+def test_rule_first_seen_takes_the_earliest_of_equal_peaks(spark):
+    rows = spark.createDataFrame([(date(2025, m, 1), code, n) for m, code, n in
+                                  [(3, "DQ01", 4), (2, "DQ01", 4), (5, "DQ01", 1), (4, "DQ02", 2)]],
+                                 "month date, code string, violations long")
+    found = {tuple(r) for r in audits.rule_first_seen(rows).collect()}
+    assert found == {("DQ01", date(2025, 2, 1), date(2025, 5, 1), date(2025, 2, 1), 4),
+                     ("DQ02", date(2025, 4, 1), date(2025, 4, 1), date(2025, 4, 1), 2)}
