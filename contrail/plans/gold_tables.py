@@ -28,7 +28,9 @@ def new_refresh_id() -> str:
 
 
 def _store(df: DataFrame, path: str, refresh_id: str) -> None:
-    write_partitions(df.withColumn("refresh", F.lit(refresh_id)), path, GOLD_PARTITIONS)
+    # Rows of one month are brought together first, or every task would write a file for every month.
+    together = df.hint("rebalance", F.col("year"), F.col("month"))
+    write_partitions(together.withColumn("refresh", F.lit(refresh_id)), path, GOLD_PARTITIONS)
 
 
 def read_gold(spark: SparkSession, lake: Lake, name: str, columns: list[str] | None = None,

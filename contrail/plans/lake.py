@@ -11,17 +11,21 @@ modification time and a hash of its path); ``batch`` identifies the write:
 partitions (dynamic partition overwrite), so replaying a micro-batch after a
 failure rewrites the same partitions instead of adding rows twice.
 
+Each write also records what it stored in ``ops/stored_versions``: per layer,
+file version and batch, the row count and (for clean rows) the months flown.
+That record has one row per stored partition, never per flight, and answers
+which files are known, which versions are current and which ingest months hold
+a data month, without reading flights.
+
 Nothing is deleted. Readers select the current partitions instead:
 
-* Bronze and Silver keep each ingest month's files of the newest modification time;
+* Bronze and Silver keep each ingest month's files of the newest modification
+  time, given to the scan as literal partition values, one per ingest month;
 * a Silver version rebuilt by reprocessing is read from its newest rebuild
   batch only (recorded in ``ops/silver_rebuilds``);
 * a Gold month refreshed incrementally is read from its newest refresh only
   (recorded in ``ops/gold_refreshes``), so a month a refresh leaves empty is
   empty for readers too.
-
-The selection tables hold one row per partition, never per flight, and are
-broadcast into the semi-joins.
 """
 
 from __future__ import annotations
@@ -37,6 +41,12 @@ MONTH = ["ingest_year", "ingest_month"]
 VERSION = [*MONTH, "file_version"]
 LAYER_PARTITIONS = [*VERSION, "batch"]
 GOLD_PARTITIONS = ["year", "month", "refresh"]
+SILVER_TABLE = "silver_table"
+CLEAN_TABLE, REJECTED_TABLE = "silver_flights_clean", "silver_flights_rejected"
+STORED_VERSIONS = "stored_versions"
+STORED_VERSIONS_SCHEMA = ("ingest_year string, ingest_month string, file_version string, source_file string, "
+                          "file_modified timestamp, row_count bigint, "
+                          "data_months array<struct<year:int, month:int>>, layer string, batch string")
 
 
 def file_version(path_col: str = "source_file", time_col: str = "file_modified"):
@@ -56,13 +66,22 @@ class Lake:
     def bronze(self) -> str:
         return self.path("bronze", "bronze_flights_raw")
 
+    @property
+    def silver(self) -> str:
+        """Folder of both Silver tables, each a partition of its own."""
+        return self.path("silver")
+
     @property
     def clean(self) -> str:
-        return self.path("silver", "silver_flights_clean")
+        return self.path("silver", f"{SILVER_TABLE}={CLEAN_TABLE}")
 
     @property
     def rejected(self) -> str:
-        return self.path("silver", "silver_flights_rejected")
+        return self.path("silver", f"{SILVER_TABLE}={REJECTED_TABLE}")
+
+    def layer(self, name: str) -> str:
+        """Path of ``bronze``, ``clean`` or ``rejected``."""
+        return {"bronze": self.bronze, "clean": self.clean, "rejected": self.rejected}[name]
 
     def gold(self, name: str) -> str:
         return self.path("gold", name)
@@ -113,26 +132,56 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
         return None
 
 
-def latest_versions(bronze: DataFrame) -> DataFrame:
-    """The file versions readers see: of each ingest month, all with the newest modification time.
-
-    Several files of one month may have been modified at the same time.
-    """
-    written = F.substring_index("file_version", "-", 1)
-    newest = (bronze.select(*VERSION).distinct().groupBy(*MONTH)
-              .agg(F.max(written).alias("newest"), F.collect_set("file_version").alias("versions")))
-    return (newest.select(*MONTH, "newest", F.explode("versions").alias("file_version"))
-            .where(written == F.col("newest")).drop("newest"))
+# ------------------------------------------------------------------ stored versions
 
+def record_batch(spark: SparkSession, lake: Lake, layer: str, batch_id: str, schema: T.StructType) -> int:
+    """Record the file versions that one write stored in a layer; returns their row count.
 
-def current_bronze(bronze: DataFrame) -> DataFrame:
-    """Bronze rows of each month's newest files."""
-    return bronze.join(F.broadcast(latest_versions(bronze)), VERSION, "left_semi").select(*bronze.columns)
+    Reads back only the partitions of that write. Recording it again after a
+    replayed write replaces its entries.
+    """
+    stored = read_partitioned(spark, lake.layer(layer), schema)
+    if stored is None:
+        return 0
+    flown = F.struct(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+    months = F.collect_set(flown) if layer == "clean" else F.lit(None)
+    entries = (stored.where(F.col("batch") == batch_id).groupBy(*VERSION)
+               .agg(F.max("source_file").alias("source_file"), F.max("file_modified").alias("file_modified"),
+                    F.count(F.lit(1)).alias("row_count"),
+                    months.cast("array<struct<year:int, month:int>>").alias("data_months"))
+               .withColumns({"layer": F.lit(layer), "batch": F.lit(batch_id)}))
+    write_partitions(entries, lake.ops(STORED_VERSIONS), ["layer", "batch"])
+    written = stored_versions(spark, lake, layer).where(F.col("batch") == batch_id)
+    return written.agg(F.sum("row_count").alias("n")).first().n or 0
+
+
+def stored_versions(spark: SparkSession, lake: Lake, layer: str | None = None) -> DataFrame:
+    """What was written: a row per layer, file version and batch (none before the first write)."""
+    entries = read_partitioned(spark, lake.ops(STORED_VERSIONS), T.StructType.fromDDL(STORED_VERSIONS_SCHEMA))
+    if entries is None:
+        entries = spark.createDataFrame([], STORED_VERSIONS_SCHEMA)
+    return entries if layer is None else entries.where(F.col("layer") == layer)
+
+
+def _delivery():
+    """Ingest month and modification time of a stored row, from partition values alone."""
+    return F.concat_ws("/", *MONTH, F.substring_index("file_version", "-", 1))
+
+
+def is_current(bronze_versions: DataFrame):
+    """Condition on partition values: the row belongs to its ingest month's newest files.
+
+    All files of a month that share the newest modification time count. The
+    condition lists one literal per ingest month, so a scan skips the
+    partitions of older versions.
+    """
+    newest = bronze_versions.groupBy(*MONTH).agg(F.max(_delivery()).alias("delivery")).collect()
+    return _delivery().isin([r.delivery for r in newest])
 
 
-def current_silver(silver: DataFrame, bronze: DataFrame, rebuilds: DataFrame | None) -> DataFrame:
+def current_silver(silver: DataFrame, bronze_versions: DataFrame, rebuilds: DataFrame | None) -> DataFrame:
     """Silver rows of each month's newest version, from its newest rebuild if any."""
-    rows = silver.join(F.broadcast(latest_versions(bronze)), VERSION, "left_semi").select(*silver.columns)
+    rows = silver.where(is_current(bronze_versions))
     if rebuilds is None:
         return rows
     newest_rebuild = rebuilds.groupBy(*VERSION).agg(F.max("batch").alias("rebuild_batch"))
@@ -141,6 +190,19 @@ def current_silver(silver: DataFrame, bronze: DataFrame, rebuilds: DataFrame | N
     return rows.where(keep).select(*silver.columns)
 
 
+def version_board(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Per layer and file version: stored rows, the writes that hold them, and whether readers see it.
+
+    An older version stays hidden in every layer, even where the newest one
+    has no rows. Only the record of writes is read, no flights.
+    """
+    entries = stored_versions(spark, lake)
+    visible = is_current(entries.where(F.col("layer") == "bronze"))
+    return (entries.withColumn("visible", visible).groupBy("layer", *MONTH, "file_modified")
+            .agg(F.sum("row_count").alias("row_count"), F.max("visible").alias("visible"),
+                 F.array_sort(F.collect_set("batch")).alias("batches")))
+
+
 def current_gold(table: DataFrame, refreshes: DataFrame | None) -> DataFrame:
     """Gold rows of each data month from the newest refresh that covered it."""
     newest = table.select("year", "month", "refresh").distinct()

@@ -19,14 +19,15 @@ from pyspark.sql import types as T
 from contrail.operators.acquisition import list_landing
 from contrail.operators.quality import Rule, score_rows
 from contrail.plans import gold_tables
-from contrail.plans.lake import MONTH, VERSION, Lake, append_rows, current_bronze, current_silver, \
-    read_partitioned
+from contrail.plans.lake import MONTH, VERSION, Lake, append_rows, current_silver, is_current, \
+    read_partitioned, stored_versions
 from contrail.sources.landing import detect_overwrites
 from contrail.streaming import bronze as bronze_stream
 from contrail.streaming import silver as silver_stream
 from contrail.streaming.event_log import EventLog
 
 SILVER_REBUILDS = "silver_rebuilds"
+REBUILDS_SCHEMA = "ingest_year string, ingest_month string, file_version string, batch string"
 
 
 @dataclass
@@ -50,6 +51,12 @@ def read_bronze(spark: SparkSession, lake: Lake, landing: T.StructType) -> DataF
     return read_partitioned(spark, lake.bronze, bronze_stream.bronze_schema(landing))
 
 
+def read_current_bronze(spark: SparkSession, lake: Lake, landing: T.StructType) -> DataFrame | None:
+    """Bronze as readers see it: of each ingest month, the newest files whole."""
+    rows = read_bronze(spark, lake, landing)
+    return rows if rows is None else rows.where(is_current(stored_versions(spark, lake, "bronze")))
+
+
 def silver_schema(landing: T.StructType) -> T.StructType:
     fields = [T.StructField(f.name.lower(), f.dataType) for f in bronze_stream.bronze_schema(landing).fields
               if f.name != "batch"]
@@ -59,13 +66,19 @@ def silver_schema(landing: T.StructType) -> T.StructType:
 
 def read_silver(spark: SparkSession, lake: Lake, landing: T.StructType, table: str) -> DataFrame | None:
     """A Silver table as readers see it: newest versions, newest rebuilds."""
-    path = lake.clean if table == "clean" else lake.rejected
-    rows = read_partitioned(spark, path, silver_schema(landing))
-    bronze = read_bronze(spark, lake, landing)
-    if rows is None or bronze is None:
-        return rows
-    rebuilds = read_partitioned(spark, lake.ops(SILVER_REBUILDS))
-    return current_silver(rows, bronze, rebuilds)
+    rows = read_partitioned(spark, lake.layer(table), silver_schema(landing))
+    if rows is None:
+        return None
+    rebuilds = read_partitioned(spark, lake.ops(SILVER_REBUILDS), T.StructType.fromDDL(REBUILDS_SCHEMA))
+    return current_silver(rows, stored_versions(spark, lake, "bronze"), rebuilds)
+
+
+def read_scored(spark: SparkSession, lake: Lake, landing: T.StructType) -> DataFrame:
+    """Both Silver tables together, as readers see them."""
+    schema = silver_schema(landing)
+    tables = [read_silver(spark, lake, landing, t) for t in ("clean", "rejected")]
+    clean, rejected = [spark.createDataFrame([], schema) if t is None else t for t in tables]
+    return clean.select(schema.names).unionByName(rejected.select(schema.names))
 
 
 # ------------------------------------------------------------------ stages
@@ -79,14 +92,12 @@ def refresh_bronze(spark: SparkSession, landing_root: str, lake: Lake, events: E
     """
     schema = bronze_stream.infer_landing_schema(spark, landing_root, lake.landing_schema)
     listing = list_landing(spark, landing_root).where(F.col("path").endswith(".csv"))
-    stored = read_bronze(spark, lake, schema)
-    new_files = listing if stored is None else listing.join(
-        stored.select(F.col("source_file").alias("path")).distinct(), "path", "left_anti")
+    known = stored_versions(spark, lake, "bronze").select(F.col("source_file").alias("path")).distinct()
+    new_files = listing.join(known, "path", "left_anti")
     bronze_stream.stop_on_header_drift(bronze_stream.check_headers(new_files, schema))
     batches = bronze_stream.run_bronze_stream(spark, landing_root, lake, schema, events, max_files_per_trigger)
-    stored = read_bronze(spark, lake, schema)
-    replaced = [] if stored is None else [
-        r.path for r in detect_overwrites(list_landing(spark, landing_root), stored).collect()]
+    stored = stored_versions(spark, lake, "bronze")
+    replaced = [r.path for r in detect_overwrites(list_landing(spark, landing_root), stored).collect()]
     if replaced:
         batches.append(bronze_stream.reload_files(spark, replaced, lake, schema, _stamp("r"), events))
     return schema, batches, replaced
@@ -99,12 +110,22 @@ def refresh_silver(spark: SparkSession, lake: Lake, landing: T.StructType, rules
                                            max_files_per_trigger)
 
 
-def corrected_months(bronze: DataFrame) -> DataFrame:
-    """Ingest months holding more than one file version."""
-    return (bronze.select(*VERSION).distinct().groupBy(*MONTH).agg(F.count(F.lit(1)).alias("versions"))
+def corrected_months(bronze_versions: DataFrame) -> DataFrame:
+    """Ingest months stored with more than one modification time."""
+    return (bronze_versions.groupBy(*MONTH).agg(F.count_distinct("file_modified").alias("versions"))
             .where(F.col("versions") > 1).select(*MONTH))
 
 
+def _month_list(frame: DataFrame, columns: list[str]) -> list[tuple]:
+    """Distinct months of a small per-version frame; at most one per calendar month."""
+    return [tuple(r) for r in frame.select(*columns).distinct().collect()]
+
+
+def in_ingest_months(months: list[tuple[str, str]]):
+    """Condition on partition values: the row was ingested in one of these months."""
+    return F.concat_ws("/", *MONTH).isin(["/".join(m) for m in months])
+
+
 def rebuild_silver(spark: SparkSession, lake: Lake, landing: T.StructType, rules: list[Rule],
                    months: DataFrame, events: EventLog | None = None) -> str:
     """Rescore the newest version of the given ingest months from Bronze.
@@ -114,21 +135,33 @@ def rebuild_silver(spark: SparkSession, lake: Lake, landing: T.StructType, rules
     versions from it alone, even a table the rebuild left empty.
     """
     batch_id = _stamp("p")
-    bronze = read_bronze(spark, lake, landing)
-    latest = current_bronze(bronze).join(F.broadcast(months), MONTH, "left_semi")
+    listed = _month_list(months, MONTH)
+    latest = read_current_bronze(spark, lake, landing).where(in_ingest_months(listed))
     silver_stream.write_silver_batch(latest, rules, lake, batch_id, events)
-    rebuilt = (latest.select(*VERSION).distinct().withColumn("batch", F.lit(batch_id)))
+    versions = stored_versions(spark, lake, "bronze")
+    rebuilt = (versions.where(is_current(versions) & in_ingest_months(listed)).select(*VERSION).distinct()
+               .withColumn("batch", F.lit(batch_id)))
     append_rows(rebuilt, lake.ops(SILVER_REBUILDS))
     return batch_id
 
 
 def refresh_gold_months(spark: SparkSession, lake: Lake, landing: T.StructType, rules: list[Rule],
                         changed: DataFrame, events: EventLog | None = None) -> str:
-    """Refresh Gold for the data months of every version of the changed ingest months."""
-    bronze = read_bronze(spark, lake, landing)
-    scored_versions = score_rows(bronze.join(F.broadcast(changed), MONTH, "left_semi"), rules)
-    months = gold_tables.refresh_months(scored_versions, changed)
+    """Refresh Gold for the data months of every version of the changed ingest months.
+
+    The record of stored versions names those months and the ingest months
+    that hold them, so no other month's Silver files are read.
+    """
+    written = stored_versions(spark, lake, "clean")
+    flown = written.select(*MONTH, F.explode("data_months").alias("flown")).select(*MONTH, "flown.*").distinct()
+    listed = _month_list(flown.where(in_ingest_months(_month_list(changed, MONTH))), ["year", "month"])
+    months = spark.createDataFrame(listed, "year int, month int")
+    same = [flown["year"].eqNullSafe(months["year"]), flown["month"].eqNullSafe(months["month"])]
+    holding = _month_list(flown.join(F.broadcast(months), same, "left_semi"), MONTH)
     clean = read_silver(spark, lake, landing, "clean")
+    if clean is None:
+        clean = spark.createDataFrame([], silver_schema(landing))
+    clean = clean.where(in_ingest_months(holding))
     if events is not None:
         for name in gold_tables.gold.MONTHLY_TABLES:
             events.planned(f"main.gold.{name}", "INCREMENTAL")
@@ -150,21 +183,18 @@ def run_refresh(spark: SparkSession, landing_root: str, lake: Lake, rules: list[
         schema, result.bronze_batches, result.reloaded = refresh_bronze(
             spark, landing_root, lake, events, max_files_per_trigger)
         result.silver_batches = refresh_silver(spark, lake, schema, rules, events, max_files_per_trigger)
-        bronze = read_bronze(spark, lake, schema)
-        if bronze is None:
-            events.update_finished("COMPLETED")
-            return result
+        versions = stored_versions(spark, lake, "bronze")
         # Batch ids are partition values: one per micro-batch or reload, a short list.
         done = read_partitioned(spark, lake.ops("pipeline_batches"))
-        batches = bronze.select("batch").distinct()
+        batches = versions.select("batch").distinct()
         if done is not None:
             batches = batches.join(F.broadcast(done.select("batch").distinct()), "batch", "left_anti")
         new_ids = [r.batch for r in batches.collect()]
         if not new_ids:
             events.update_finished("COMPLETED")
             return result
-        touched = bronze.where(F.col("batch").isin(new_ids)).select(*MONTH).distinct()
-        corrected = corrected_months(bronze).join(touched, MONTH, "left_semi")
+        touched = versions.where(F.col("batch").isin(new_ids)).select(*MONTH).distinct()
+        corrected = corrected_months(versions).join(touched, MONTH, "left_semi")
         result.rebuilt_months = [(r.ingest_year, r.ingest_month) for r in corrected.collect()]
         if result.rebuilt_months:
             rebuild_silver(spark, lake, schema, rules, corrected, events)
@@ -172,9 +202,7 @@ def run_refresh(spark: SparkSession, landing_root: str, lake: Lake, rules: list[
             gold_tables.build_gold(spark, read_silver(spark, lake, schema, "clean"), lake)
         else:
             result.gold_refresh = refresh_gold_months(spark, lake, schema, rules, touched, events)
-        if new_ids:
-            append_rows(spark.createDataFrame([(b,) for b in new_ids], "batch string"),
-                        lake.ops("pipeline_batches"))
+        append_rows(spark.createDataFrame([(b,) for b in new_ids], "batch string"), lake.ops("pipeline_batches"))
         events.update_finished("COMPLETED")
     except Exception as exc:
         events.error(None, f"{type(exc).__name__}: {exc}")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators.bronze import HAS_FLIGHT_DATE, VALID_PARTITION, add_lineage
-from contrail.plans.lake import LAYER_PARTITIONS, Lake, exists, file_version, write_partitions
+from contrail.plans.lake import LAYER_PARTITIONS, Lake, exists, file_version, record_batch, write_partitions
 from contrail.sources.landing import header_changes, header_fields, read_header_lines
 from contrail.streaming.event_log import EventLog
 
@@ -57,10 +57,15 @@ def infer_landing_schema(spark: SparkSession, landing_root: str, store: str,
     schema = (spark.read.option("header", True).option("inferSchema", True)
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
               .option("samplingRatio", sampling_ratio).csv(landing_root).schema)
-    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.text(store)
+    store_landing_schema(spark, schema, store)
     return schema
 
 
+def store_landing_schema(spark: SparkSession, schema: T.StructType, store: str) -> None:
+    """Keep a known landing schema at ``store``, so that none is inferred."""
+    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.text(store)
+
+
 def schema_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """The schema as rows: position (from 1), column name and type name."""
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
@@ -130,6 +135,7 @@ def write_bronze_batch(batch: DataFrame, lake: Lake, batch_id: str,
             .withColumn("file_version", file_version())
             .withColumn("batch", F.lit(batch_id)))
     write_partitions(rows, lake.bronze, LAYER_PARTITIONS)
+    record_batch(batch.sparkSession, lake, "bronze", batch_id, rows.schema)
     metrics = observation.get
     if events is not None:
         events.flow_progress(BRONZE_FLOW, "COMPLETED", rows_out=metrics["partition_passed"], expectations=[

@@ -1,49 +1,45 @@
 """Silver: new Bronze rows scored once and split into clean and rejected.
 
 The stream reads the Bronze table's new files each trigger, scores every row
-against the rules in one projection, and writes both Silver tables from that
-one scored batch. It is stateless: no deduplication, no state store. The
-batch is persisted between the two writes so it is scored only once; its
-size is bounded by ``max_files_per_trigger``.
+against the rules in one projection, and writes both Silver tables in that
+same pass: each table is a partition of the Silver folder. It is stateless: no
+deduplication, no state store, nothing cached.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.operators.quality import Rule, clean_rows, rejected_rows, score_rows
-from contrail.plans.lake import LAYER_PARTITIONS, Lake, write_partitions
+from contrail.operators.quality import Rule, score_rows
+from contrail.plans.lake import CLEAN_TABLE, LAYER_PARTITIONS, REJECTED_TABLE, SILVER_TABLE, Lake, \
+    record_batch, write_partitions
 from contrail.streaming.event_log import EventLog
 
-CLEAN_FLOW = "main.silver.silver_flights_clean"
-REJECTED_FLOW = "main.silver.silver_flights_rejected"
+CLEAN_FLOW = f"main.silver.{CLEAN_TABLE}"
+REJECTED_FLOW = f"main.silver.{REJECTED_TABLE}"
 
 
 def write_silver_batch(bronze_rows: DataFrame, rules: list[Rule], lake: Lake, batch_id: str,
                        events: EventLog | None = None) -> tuple[int, int]:
-    """Score a batch of Bronze rows and write both Silver tables.
+    """Score a batch of Bronze rows and write both Silver tables in one pass.
 
     Rows keep their Bronze ``file_version``; ``batch`` becomes ``batch_id``.
     Returns the clean and rejected row counts.
     """
-    scored = (score_rows(bronze_rows.drop("batch"), rules).withColumn("batch", F.lit(batch_id))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        counts = scored.agg(F.count_if(F.col("rejection_reason").isNull()).alias("clean"),
-                            F.count_if(F.col("rejection_reason").isNotNull()).alias("rejected")).first()
-        write_partitions(clean_rows(scored), lake.clean, LAYER_PARTITIONS)
-        write_partitions(rejected_rows(scored), lake.rejected, LAYER_PARTITIONS)
-    finally:
-        scored.unpersist()
+    spark = bronze_rows.sparkSession
+    scored = score_rows(bronze_rows.drop("batch"), rules).withColumn("batch", F.lit(batch_id))
+    table = F.when(F.col("rejection_reason").isNull(), CLEAN_TABLE).otherwise(REJECTED_TABLE)
+    write_partitions(scored.withColumn(SILVER_TABLE, table), lake.silver, [SILVER_TABLE, *LAYER_PARTITIONS])
+    clean = record_batch(spark, lake, "clean", batch_id, scored.schema)
+    rejected = record_batch(spark, lake, "rejected", batch_id, scored.schema)
     if events is not None:
-        events.flow_progress(CLEAN_FLOW, "COMPLETED", rows_out=counts["clean"])
-        events.flow_progress(REJECTED_FLOW, "COMPLETED", rows_out=counts["rejected"])
-    return counts["clean"], counts["rejected"]
+        events.flow_progress(CLEAN_FLOW, "COMPLETED", rows_out=clean)
+        events.flow_progress(REJECTED_FLOW, "COMPLETED", rows_out=rejected)
+    return clean, rejected
 
 
 def run_silver_stream(spark: SparkSession, lake: Lake, bronze_schema: T.StructType, rules: list[Rule],

@@ -17,7 +17,7 @@ def test_two_files_of_one_month_with_equal_times_both_stay(spark):
     bronze = (spark.createDataFrame(rows, "source_file string, file_modified timestamp")
               .select("*", F.lit("2025").alias("ingest_year"), F.lit("01").alias("ingest_month"),
                       lake.file_version().alias("file_version")))
-    found = lake.current_bronze(bronze).groupBy("source_file", "file_modified").count().collect()
+    found = bronze.where(lake.is_current(bronze)).groupBy("source_file", "file_modified").count().collect()
     assert {(r.source_file, r.file_modified, r["count"]) for r in found} == {("a.csv", new, 3), ("b.csv", new, 2)}
 
 
