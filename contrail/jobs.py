@@ -11,25 +11,29 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.columns import ingest_month, ingest_year
 from contrail.operators import acquisition as acq
 from contrail.operators import audits, checks, gold, percentiles, quality, versions
 from contrail.operators import bronze as bronze_ops
 from contrail.plans import acquisition as acquisition_runs
-from contrail.plans import gold_tables, refresh, report
-from contrail.plans.lake import Lake
+from contrail.plans import flight_table, gold_tables, monthly, refresh, report
+from contrail.plans.lake import Lake, read_partitioned, stored_versions, version_board
 from contrail.session import new_work_dir
 from contrail.sources import landing
 from contrail.sources.tables import read_optional, read_table
 from contrail.streaming import bronze as bronze_stream
 from contrail.streaming import silver as silver_stream
 
-# Reporting date of a run unless one is given, and the publication lag.
 # Least size of an archive, and of its CSV, in the table of abridged archives.
 SMALL_ARCHIVE_BYTES = 20_000
+# Reporting date of a run unless one is given.
 DEFAULT_AS_OF = date(2025, 10, 16)
+# Reporting date of the monthly refresh, and the range of the reprocess run.
+REFRESH_AS_OF = date(2026, 2, 16)
+REPROCESS_RANGE = ("2024-12", "2025-09")
 # First month of a reprocess request unless one is given.
 DEFAULT_REPROCESS_START = "2024-11"
 
@@ -73,6 +77,45 @@ class Inputs:
     def rejected(self) -> DataFrame:
         return quality.rejected_rows(self.silver())
 
+    def stored_silver(self) -> DataFrame:
+        """Scored rows stored once, for jobs that read them many times."""
+        path = f"{new_work_dir(self.spark, 'silver')}/scored"
+        self.silver().write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def deliveries(self) -> list[DataFrame]:
+        """Landed lines as they arrived: each month's first file version, then the later ones."""
+        month = F.concat_ws("/", ingest_year("source_file"), ingest_month("source_file"))
+        landed = self.landed.withColumn("delivery_month", month)
+        first = landed.groupBy("delivery_month").agg(F.min("file_modified").alias("first_modified"))
+        tagged = landed.join(first, "delivery_month")
+        is_first = F.col("file_modified") == F.col("first_modified")
+        return [tagged.where(c).select(*self.landed.columns) for c in (is_first, ~is_first)]
+
+    @property
+    def landing_schema(self):
+        return bronze_stream.landing_columns(self.landed.schema)
+
+    def scored_lake(self) -> Lake:
+        """A lake whose Bronze and Silver took in the deliveries one after the other."""
+        lake = Lake(new_work_dir(self.spark, "lake"))
+        schema = bronze_stream.bronze_schema(self.landing_schema)
+        for i, delivery in enumerate(self.deliveries()):
+            bronze_stream.write_bronze_batch(delivery, lake, f"t{i:06d}")
+            silver_stream.run_silver_stream(self.spark, lake, schema, self.rules())
+        return lake
+
+    def running_lake(self) -> Lake:
+        """A lake in operation: all layers filled from the landed lines, with the logs so far."""
+        lake = Lake(new_work_dir(self.spark, "lake"))
+        for table, log in (("ingestion_events", "ingestion_events"), ("refresh_events", "pipeline_events"),
+                           ("run_summary", "run_summary")):
+            rows = read_optional(self.spark, self.tables_dir, table)
+            if rows is not None:
+                rows.write.parquet(lake.ops(log))
+        refresh.refresh_from_rows(self.spark, self.landed, lake, self.rules())
+        return lake
+
     def kpi(self) -> DataFrame:
         return gold.airline_monthly_kpi(self.clean())
 
@@ -137,8 +180,12 @@ def ingestion_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze reduced to each month's newest file version."""
-    return Inputs(spark, tables_dir).latest_bronze()
+    """Store every version in Bronze, then read each month's newest one."""
+    inputs = Inputs(spark, tables_dir)
+    lake = Lake(new_work_dir(spark, "lake"))
+    bronze_stream.write_bronze_batch(inputs.landed, lake, "t000000")
+    current = refresh.read_current_bronze(spark, lake, inputs.landing_schema)
+    return current.select(*inputs.landed.columns, "ingest_year", "ingest_month")
 
 
 def version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +268,7 @@ def carrier_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def gold_consistency_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = Inputs(spark, tables_dir).clean()
+    clean = quality.clean_rows(Inputs(spark, tables_dir).stored_silver())
     return audits.gold_consistency_checks(
         clean, gold.airline_monthly_kpi(clean), gold.route_monthly_kpi(clean), gold.route_summary(clean),
         gold.airport_daily_ops(clean), gold.cancellation_analysis(clean))
@@ -292,8 +339,12 @@ def freshness(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF)
 
 
 def reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored Bronze against both stored Silver tables."""
     inputs = Inputs(spark, tables_dir)
-    return checks.reconciliation(inputs.latest_bronze(), inputs.clean(), inputs.rejected())
+    lake = inputs.scored_lake()
+    scored = refresh.read_scored(spark, lake, inputs.landing_schema)
+    return checks.reconciliation(refresh.read_current_bronze(spark, lake, inputs.landing_schema),
+                                 quality.clean_rows(scored), quality.rejected_rows(scored))
 
 
 def expectation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,17 +388,21 @@ def flow_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.flow_durations(Inputs(spark, tables_dir).newest_update_events())
 
 
+def refresh_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.refresh_run_history(Inputs(spark, tables_dir).table("refresh_events"))
+
+
 def flow_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.flow_errors(Inputs(spark, tables_dir).newest_update_events())
 
 
 def gold_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold tables computed from the tables, checked against Silver's last month."""
-    inputs = Inputs(spark, tables_dir)
-    clean = inputs.clean()
+    silver = Inputs(spark, tables_dir).stored_silver()
+    clean = quality.clean_rows(silver)
     tables = {name: build(clean) for name, build in gold.BUILDERS.items()}
     tables["monthly_trend"] = gold.monthly_trend(tables["airline_monthly_kpi"])
-    return checks.gold_health(tables, inputs.month_quality())
+    return checks.gold_health(tables, checks.month_quality(silver))
 
 
 def volume_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,37 +431,104 @@ def report_history_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- Silver, reprocessing, Gold builds
 
+def _silver_columns(inputs: Inputs) -> list[str]:
+    return [c.lower() for c in inputs.landed.columns] + ["ingest_year", "ingest_month", "rejection_reason"]
+
+
 def silver_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest-version Bronze rows scored: clean rows have a NULL reason."""
-    return Inputs(spark, tables_dir).silver()
+    """Both Silver tables as stored after every delivery: clean rows have a NULL reason."""
+    inputs = Inputs(spark, tables_dir)
+    lake = inputs.scored_lake()
+    return refresh.read_scored(spark, lake, inputs.landing_schema).select(*_silver_columns(inputs))
 
 
 def corrected_month_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every file version of every ingest month, whether it is kept, and version counts."""
-    return (versions.version_table(Inputs(spark, tables_dir).bronze())
-            .select("ingest_year", "ingest_month", "file_modified", "row_count", "kept", "versions"))
+    """Refresh a lake with first deliveries, then corrections; its file versions and which are kept.
+
+    The second refresh rebuilds Silver and Gold for the corrected months.
+    """
+    inputs = Inputs(spark, tables_dir)
+    lake = Lake(new_work_dir(spark, "lake"))
+    for delivery in inputs.deliveries():
+        refresh.refresh_from_rows(spark, delivery, lake, inputs.rules())
+    month = Window.partitionBy("ingest_year", "ingest_month")
+    return (version_board(spark, lake).where(F.col("layer") == "bronze")
+            .select("ingest_year", "ingest_month", "file_modified", "row_count", F.col("visible").alias("kept"),
+                    F.count(F.lit(1)).over(month).cast("int").alias("versions")))
 
 
 def rebuild_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored latest-version rows of the corrected months (those with several versions)."""
+    """Rebuild Silver for the months delivered more than once; their stored rows afterwards."""
     inputs = Inputs(spark, tables_dir)
-    corrected = versions.corrected_months(inputs.bronze())
-    latest = inputs.latest_bronze()
-    latest = latest.join(F.broadcast(corrected), versions.MONTH_KEY, "left_semi").select(*latest.columns)
-    return quality.score_rows(latest, inputs.rules())
+    lake = inputs.scored_lake()
+    corrected = refresh.corrected_months(stored_versions(spark, lake, "bronze"))
+    refresh.rebuild_silver(spark, lake, inputs.landing_schema, inputs.rules(), corrected)
+    stored = refresh.read_scored(spark, lake, inputs.landing_schema)
+    return stored.join(corrected, ["ingest_year", "ingest_month"], "left_semi").select(*_silver_columns(inputs))
 
 
 def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data months a refresh recomputes for the corrected ingest months."""
+    """Build Gold from the first deliveries, refresh it after the corrections; the months refreshed."""
     inputs = Inputs(spark, tables_dir)
-    changed = versions.corrected_months(inputs.bronze())
-    return gold_tables.refresh_months(inputs.scored_bronze(), changed)
+    lake = Lake(new_work_dir(spark, "lake"))
+    for delivery in inputs.deliveries():
+        result = refresh.refresh_from_rows(spark, delivery, lake, inputs.rules())
+    return gold_tables.refreshed_months(spark, lake, result.gold_refresh)
+
+
+def lake_version_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored file version per layer, its writes and whether readers see it."""
+    return version_board(spark, Inputs(spark, tables_dir).scored_lake())
+
+
+def flight_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every delivery's clean rows into one table of flights."""
+    inputs = Inputs(spark, tables_dir)
+    path = f"{new_work_dir(spark, 'flights')}/flights"
+    for delivery in inputs.deliveries():
+        scored = quality.score_rows(bronze_ops.bronze_rows(delivery), inputs.rules())
+        flight_table.merge_delivery(spark, path, quality.clean_rows(scored))
+    return flight_table.read_flights(spark, path).select(
+        *flight_table.FLIGHT_KEY, "cancelled", "diverted", "arrdelay", "depdelay", "file_modified", "versions")
+
+
+def _monthly_run(inputs: Inputs, lake: Lake, months: DataFrame, as_of: date) -> DataFrame:
+    """Run the monthly job over the delivered archives; its months' outcome, failed run or not."""
+    try:
+        result = monthly.monthly_refresh(inputs.spark, lake.path("landing"), lake, inputs.rules(), months=months,
+                                         archives=inputs.table("month_archives"), as_of=as_of)
+    except monthly.MonthlyRunFailed as failed:
+        result = failed.result
+        if result.fetched is None:
+            raise
+    return monthly.month_results(inputs.spark, lake, result.fetched)
+
+
+def monthly_refresh(spark: SparkSession, tables_dir: str, as_of: date = REFRESH_AS_OF) -> DataFrame:
+    """Carry the months due from archive to Gold; what the tables hold for each afterwards."""
+    inputs = Inputs(spark, tables_dir)
+    months = acq.acquisition_plan(inputs.landed_months(), as_of)
+    return _monthly_run(inputs, inputs.running_lake(), months, as_of)
+
+
+def reprocess_months(spark: SparkSession, tables_dir: str, start: str = REPROCESS_RANGE[0],
+                     end: str = REPROCESS_RANGE[1], as_of: date = REFRESH_AS_OF) -> DataFrame:
+    """Fetch a range of months again, landed or not; rows before and after for each."""
+    inputs = Inputs(spark, tables_dir)
+    months = acq.reprocess_plan(inputs.landed_months(), start, end, as_of)
+    lake = inputs.running_lake()
+    # One row per calendar month, taken before the run changes the record.
+    held = [(r.month, r.bronze_rows) for r in monthly.bronze_rows_by_month(spark, lake).collect()]
+    before = spark.createDataFrame(held, "month date, rows_before bigint")
+    after = _monthly_run(inputs, lake, months, as_of)
+    return (after.join(before, "month", "left").na.fill(0, ["rows_before"])
+            .select("month", "status", "rows_before", "bronze_rows", "clean_rows", "rejected_rows", "gold_flights"))
 
 
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Materialize the eight Gold tables from their SQL files; row count per table."""
     lake = Lake(new_work_dir(spark, "gold-build"))
-    return gold_tables.build_gold(spark, Inputs(spark, tables_dir).clean(), lake)
+    return gold_tables.build_gold(spark, quality.clean_rows(Inputs(spark, tables_dir).stored_silver()), lake)
 
 
 # ---------------------------------------------------------------- acquisition runs
@@ -452,11 +574,12 @@ def monthly_acquisition(spark: SparkSession, tables_dir: str, as_of: date = DEFA
 def report_inputs(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> report.ReportInputs:
     """Report inputs computed from the tables (Gold built in the same plan)."""
     inputs = Inputs(spark, tables_dir)
-    clean = inputs.clean()
+    silver = inputs.stored_silver()
+    clean = quality.clean_rows(silver)
     tables = {name: build(clean) for name, build in gold.BUILDERS.items()}
     tables["monthly_trend"] = gold.monthly_trend(tables["airline_monthly_kpi"])
     return report.ReportInputs(
-        spark, bronze=inputs.bronze(), silver=inputs.silver(), rules=inputs.rules(),
+        spark, bronze=inputs.bronze(), silver=silver, rules=inputs.rules(),
         landed_months=inputs.landed_months(),
         ingestion_events=read_optional(spark, tables_dir, "ingestion_events"),
         refresh_events=read_optional(spark, tables_dir, "refresh_events"), gold=tables, as_of=as_of)
@@ -485,30 +608,16 @@ def run_verdict(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_O
 def silver_stream_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream Silver over a Bronze table that grows in two commits.
 
-    Bronze is loaded from the landed lines: first every file's oldest version,
-    then the newer versions. Silver runs after each commit and scores only the
-    rows it has not seen; both Silver tables are returned with a ``layer``.
+    Bronze takes each month's first file version, then the later ones. Silver
+    runs after each commit and scores only the rows it has not seen; all rows of
+    both Silver tables are returned with a ``layer``.
     """
     inputs = Inputs(spark, tables_dir)
-    lake = Lake(new_work_dir(spark, "lake"))
-    rules = inputs.rules()
-    landed = inputs.landed
-    newest = landed.groupBy("source_file").agg(F.max("file_modified").alias("file_modified"))
-    older = landed.join(F.broadcast(newest), ["source_file", "file_modified"], "left_anti")
-    only = landed.join(F.broadcast(older.select("source_file").distinct()), "source_file", "left_anti")
-    first_commit = only.unionByName(older)
-    second_commit = landed.join(F.broadcast(older.select("source_file").distinct()), "source_file",
-                                "left_semi").join(F.broadcast(newest), ["source_file", "file_modified"],
-                                                  "left_semi")
-    landing = landed.drop("source_file", "file_modified")
-    schema = bronze_stream.bronze_schema(landing.schema)
-    for i, commit in enumerate([first_commit, second_commit]):
-        bronze_stream.write_bronze_batch(commit, lake, f"t{i:06d}")
-        silver_stream.run_silver_stream(spark, lake, schema, rules)
+    lake = inputs.scored_lake()
+    schema = refresh.silver_schema(inputs.landing_schema)
     layers = []
-    stored_schema = refresh.silver_schema(landing.schema)
-    for layer, path in (("clean", lake.clean), ("rejected", lake.rejected)):
-        rows = spark.read.schema(stored_schema).option("basePath", path).parquet(path)
+    for layer in ("clean", "rejected"):
+        rows = read_partitioned(spark, lake.layer(layer), schema)
+        rows = spark.createDataFrame([], schema) if rows is None else rows
         layers.append(rows.withColumn("layer", F.lit(layer)))
-    columns = [c.lower() for c in landed.columns] + ["ingest_year", "ingest_month", "rejection_reason", "layer"]
-    return layers[0].unionByName(layers[1]).select(*columns)
+    return layers[0].unionByName(layers[1]).select(*_silver_columns(inputs), "layer")

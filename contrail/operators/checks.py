@@ -352,31 +352,65 @@ def new_failure_modes(rejected: DataFrame, chosen: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ pipeline section
 
-def refresh_techniques(newest_update_events: DataFrame) -> DataFrame:
-    """Flow and refresh technique of each planning message, in time order."""
+def _flow_and_technique() -> tuple[Column, Column]:
+    """The flow a planning message names and how it is refreshed."""
     msg = F.col("message")
     flow = (F.when(F.instr(msg, "'") > 0, F.regexp_extract(msg, r"^[^']*'([^']*)", 1))
             .otherwise(F.substring(msg, 1, 60)))
     technique = (F.when(msg.contains("executed as "), F.regexp_extract(msg, r"(?s).*executed as ([^.]*)", 1))
                  .otherwise("?"))
+    return flow, technique
+
+
+def _gold_recompute(flow: Column, technique: Column) -> Column:
+    return (technique == "COMPLETE_RECOMPUTE") & flow.contains(".gold.")
+
+
+def _rows_out() -> Column:
+    """Rows a progress event reports as written; unreadable counts are 0."""
+    return F.coalesce(
+        F.get_json_object("details", "$.flow_progress.metrics.num_output_rows").try_cast("bigint"), F.lit(0))
+
+
+def refresh_run_history(refresh_events: DataFrame) -> DataFrame:
+    """One line per pipeline run: start, duration, outcome, errors, rows ingested, full Gold recomputes.
+
+    Run ids have few events each, so one partial aggregate per run suffices.
+    """
+    kind, flow_name, at = F.col("event_type"), F.col("origin.flow_name"), F.col("timestamp")
+    progress_at = F.when(kind == "flow_progress", at)
+    state = F.get_json_object("details", "$.update_progress.state")
+    recompute = (kind == "planning_information") & _gold_recompute(*_flow_and_technique())
+    ingested = F.when((kind == "flow_progress") & flow_name.contains(".bronze."), _rows_out()).otherwise(0)
+    return (refresh_events.where(F.col("origin.update_id").isNotNull())
+            .groupBy(F.col("origin.update_id").alias("update_id")).agg(
+                F.min("timestamp").alias("started_at"),
+                F.timestamp_diff("SECOND", F.min(progress_at), F.max(progress_at)).alias("secs"),
+                F.max(F.when(kind == "update_progress", F.struct(at.alias("at"), state.alias("state"))))
+                ["state"].alias("state"),
+                F.count_if(F.col("level") == "ERROR").alias("errors"),
+                F.sum(ingested).alias("bronze_rows"),
+                F.count_if(recompute).alias("gold_recomputes")))
+
+
+def refresh_techniques(newest_update_events: DataFrame) -> DataFrame:
+    """Flow and refresh technique of each planning message, in time order."""
+    flow, technique = _flow_and_technique()
     # One update holds one planning event per flow, a bounded set.
     planning = newest_update_events.where(F.col("event_type") == "planning_information")
     return (planning.select(
         F.row_number().over(Window.orderBy("timestamp", "id")).cast("int").alias("seq"),
         flow.alias("flow"), technique.alias("technique"))
-        .withColumn("gold_recompute",
-                    (F.col("technique") == "COMPLETE_RECOMPUTE") & F.col("flow").contains(".gold.")))
+        .withColumn("gold_recompute", _gold_recompute(F.col("flow"), F.col("technique"))))
 
 
 def flow_durations(newest_update_events: DataFrame) -> DataFrame:
     """Seconds from first to last progress event and rows written, per flow."""
-    rows_out = F.coalesce(
-        F.get_json_object("details", "$.flow_progress.metrics.num_output_rows").try_cast("bigint"), F.lit(0))
     return (newest_update_events
             .where((F.col("event_type") == "flow_progress") & F.col("origin.flow_name").isNotNull())
             .groupBy(F.col("origin.flow_name").alias("flow"))
             .agg(F.timestamp_diff("SECOND", F.min("timestamp"), F.max("timestamp")).alias("secs"),
-                 F.sum(rows_out).alias("rows_out"))
+                 F.sum(_rows_out()).alias("rows_out"))
             .orderBy(F.col("secs").desc(), "flow"))
 
 

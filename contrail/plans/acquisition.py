@@ -22,6 +22,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.columns import month_start
 from contrail.operators.acquisition import (MIN_FILE_BYTES, acquisition_counts, acquisition_plan,
                                             classify_fetches, ingestion_log_rows, landed_months,
                                             list_landing)
@@ -30,6 +31,7 @@ OUTCOME_COLUMNS = ["path", "month", "member", "csv_bytes", "status", "landed_pat
 OUTCOME_SCHEMA = "path string, month date, member string, csv_bytes bigint, status string, landed_path string"
 # Monthly archive names: ontime_<year>_<month>.zip
 ARCHIVE_NAME = re.compile(r"ontime_(\d{4})_(\d{1,2})\.zip$", re.IGNORECASE)
+ARCHIVE_NAME_SQL = r"(?i)ontime_(\d{4})_(\d{1,2})\.zip$"
 LOG_COLUMNS = ["run_id", "year", "month", "status", "detail", "event_time"]
 
 
@@ -137,6 +139,34 @@ def extract_archives(spark: SparkSession, archives: DataFrame, landing_root: str
     return spark.read.parquet(outcomes_path)
 
 
+def fetch_months(spark: SparkSession, months: DataFrame, archives: DataFrame, landing_root: str,
+                 outcomes_path: str, min_bytes: int = MIN_FILE_BYTES) -> DataFrame:
+    """Land the archive of each sought month; one row per month with its status.
+
+    Of several archives of a month the one with the greatest path counts. A
+    month without an archive is not published yet. Columns: ``month, status,
+    csv_bytes``.
+    """
+    year, number = (F.regexp_extract("path", ARCHIVE_NAME_SQL, i) for i in (1, 2))
+    dated = archives.select("path", month_start(year, F.lpad(number, 2, "0")).alias("month"))
+    chosen = (dated.join(months.select("month").distinct(), "month", "left_semi")
+              .groupBy("month").agg(F.max("path").alias("path")))
+    outcomes = extract_archives(spark, archives.join(chosen, "path", "left_semi"), landing_root, outcomes_path,
+                                min_bytes)
+    return (months.select("month").distinct().join(outcomes.select("month", "status", "csv_bytes"), "month", "left")
+            .withColumn("status", F.coalesce("status", F.lit("not_published"))))
+
+
+def log_fetched_months(fetched: DataFrame, run_id: str, log_path: str) -> None:
+    """Append one ingestion log row per month of a run."""
+    size = F.concat(F.round(F.col("csv_bytes") / 1048576, 1).cast("string"), F.lit(" MB"))
+    (fetched.select(F.lit(run_id).alias("run_id"), F.date_format("month", "yyyy").alias("year"),
+                    F.date_format("month", "MM").alias("month"), "status",
+                    F.when(F.col("status") == "landed", size).otherwise("no usable archive").alias("detail"),
+                    F.current_timestamp().alias("event_time"))
+     .write.mode("append").parquet(log_path))
+
+
 def log_ingestion_events(classified: DataFrame, log_path: str) -> int:
     """Append one log row per attempt, creating the table if needed.
 

@@ -27,7 +27,8 @@ def new_refresh_id() -> str:
     return "g" + datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
 
 
-def _store(df: DataFrame, path: str, refresh_id: str) -> None:
+def store_months(df: DataFrame, path: str, refresh_id: str) -> None:
+    """Write rows partitioned by year and month under a new refresh id."""
     # Rows of one month are brought together first, or every task would write a file for every month.
     together = df.hint("rebalance", F.col("year"), F.col("month"))
     write_partitions(together.withColumn("refresh", F.lit(refresh_id)), path, GOLD_PARTITIONS)
@@ -70,7 +71,7 @@ def materialize_sql(spark: SparkSession, sql_dir: str | Path, names: list[str],
             if "{" + earlier + "}" in text:
                 frames[earlier] = read_gold(spark, lake, earlier, schema=stored_schemas.get(earlier))
         result = gold.run_definition(text, **frames)
-        _store(result, lake.gold(name), refresh_id)
+        store_months(result, lake.gold(name), refresh_id)
         stored_schemas[name] = result.schema
         stored = read_gold(spark, lake, name, result.columns, result.schema)
         counts.append((name, stored.count()))
@@ -105,15 +106,23 @@ def refresh_gold(spark: SparkSession, clean: DataFrame, months: DataFrame, lake:
     in_months = clean.join(F.broadcast(months), [clean["year"].eqNullSafe(months["year"]),
                                                  clean["month"].eqNullSafe(months["month"])], "left_semi")
     for name in gold.MONTHLY_TABLES:
-        _store(gold.BUILDERS[name](in_months), lake.gold(name), refresh_id)
+        store_months(gold.BUILDERS[name](in_months), lake.gold(name), refresh_id)
         append_rows(months.select(F.lit(name).alias("table_name"), "year", "month",
                                   F.lit(refresh_id).alias("refresh")), lake.ops(REFRESH_LOG))
     kpi_shape = gold.airline_monthly_kpi(clean.limit(0))
     kpi = read_gold(spark, lake, "airline_monthly_kpi", kpi_shape.columns, kpi_shape.schema)
-    _store(gold.monthly_trend(kpi), lake.gold("monthly_trend"), refresh_id)
+    store_months(gold.monthly_trend(kpi), lake.gold("monthly_trend"), refresh_id)
     return refresh_id
 
 
+def refreshed_months(spark: SparkSession, lake: Lake, refresh_id: str | None) -> DataFrame:
+    """Data months that a refresh recomputed (none without a refresh)."""
+    log = read_partitioned(spark, lake.ops(REFRESH_LOG))
+    if log is None or refresh_id is None:
+        return spark.createDataFrame([], "year int, month int")
+    return log.where(F.col("refresh") == refresh_id).select("year", "month").distinct()
+
+
 def gold_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame | None]:
     """Every Gold table as readers see it (None when missing or unreadable)."""
     tables = {}

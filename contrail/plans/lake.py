@@ -118,7 +118,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_partitioned(spark: SparkSession, path: str,
+                     schema: T.StructType | str | None = None) -> DataFrame | None:
     """A partitioned table with string partition values, or None if absent."""
     if not exists(spark, path):
         return None
@@ -157,7 +158,7 @@ def record_batch(spark: SparkSession, lake: Lake, layer: str, batch_id: str, sch
 
 def stored_versions(spark: SparkSession, lake: Lake, layer: str | None = None) -> DataFrame:
     """What was written: a row per layer, file version and batch (none before the first write)."""
-    entries = read_partitioned(spark, lake.ops(STORED_VERSIONS), T.StructType.fromDDL(STORED_VERSIONS_SCHEMA))
+    entries = read_partitioned(spark, lake.ops(STORED_VERSIONS), STORED_VERSIONS_SCHEMA)
     if entries is None:
         entries = spark.createDataFrame([], STORED_VERSIONS_SCHEMA)
     return entries if layer is None else entries.where(F.col("layer") == layer)

@@ -9,6 +9,7 @@ touched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from contrail.operators.acquisition import list_landing
 from contrail.operators.quality import Rule, score_rows
 from contrail.plans import gold_tables
-from contrail.plans.lake import MONTH, VERSION, Lake, append_rows, current_silver, is_current, \
+from contrail.plans.lake import MONTH, VERSION, Lake, append_rows, current_silver, exists, is_current, \
     read_partitioned, stored_versions
 from contrail.sources.landing import detect_overwrites
 from contrail.streaming import bronze as bronze_stream
@@ -69,7 +70,7 @@ def read_silver(spark: SparkSession, lake: Lake, landing: T.StructType, table: s
     rows = read_partitioned(spark, lake.layer(table), silver_schema(landing))
     if rows is None:
         return None
-    rebuilds = read_partitioned(spark, lake.ops(SILVER_REBUILDS), T.StructType.fromDDL(REBUILDS_SCHEMA))
+    rebuilds = read_partitioned(spark, lake.ops(SILVER_REBUILDS), REBUILDS_SCHEMA)
     return current_silver(rows, stored_versions(spark, lake, "bronze"), rebuilds)
 
 
@@ -88,8 +89,12 @@ def refresh_bronze(spark: SparkSession, landing_root: str, lake: Lake, events: E
     """Stream new files into Bronze, then reload files replaced in place.
 
     New files' headers are compared with the stored schema first; a change
-    stops the run before anything is written.
+    stops the run before anything is written. A tree that does not exist yet
+    has no new files.
     """
+    known_schema = bronze_stream.stored_landing_schema(spark, lake.landing_schema)
+    if known_schema is not None and not exists(spark, landing_root):
+        return known_schema, [], []
     schema = bronze_stream.infer_landing_schema(spark, landing_root, lake.landing_schema)
     listing = list_landing(spark, landing_root).where(F.col("path").endswith(".csv"))
     known = stored_versions(spark, lake, "bronze").select(F.col("source_file").alias("path")).distinct()
@@ -163,25 +168,50 @@ def refresh_gold_months(spark: SparkSession, lake: Lake, landing: T.StructType,
         clean = spark.createDataFrame([], silver_schema(landing))
     clean = clean.where(in_ingest_months(holding))
     if events is not None:
-        for name in gold_tables.gold.MONTHLY_TABLES:
-            events.planned(f"main.gold.{name}", "INCREMENTAL")
-        events.planned("main.gold.monthly_trend", "COMPLETE_RECOMPUTE")
+        events.planned({f"main.gold.{name}": "INCREMENTAL" for name in gold_tables.gold.MONTHLY_TABLES}
+                       | {"main.gold.monthly_trend": "COMPLETE_RECOMPUTE"})
     refresh_id = gold_tables.refresh_gold(spark, clean, months, lake)
     if events is not None:
-        for name in gold_tables.gold.GOLD_TABLES:
-            events.flow_progress(f"main.gold.{name}", "COMPLETED")
+        events.completed(*[f"main.gold.{name}" for name in gold_tables.gold.GOLD_TABLES])
     return refresh_id
 
 
 def run_refresh(spark: SparkSession, landing_root: str, lake: Lake, rules: list[Rule],
                 update_id: str | None = None, max_files_per_trigger: int | None = None) -> RefreshResult:
-    """Bronze, Silver, reprocessing of corrected months, then Gold."""
+    """Refresh the lake from the files of a landing tree: all stages in order."""
+    def ingest(events: EventLog, result: RefreshResult) -> T.StructType:
+        schema, result.bronze_batches, result.reloaded = refresh_bronze(
+            spark, landing_root, lake, events, max_files_per_trigger)
+        return schema
+
+    return _refresh(spark, lake, rules, ingest, update_id, max_files_per_trigger)
+
+
+def refresh_from_rows(spark: SparkSession, landed: DataFrame, lake: Lake, rules: list[Rule],
+                      update_id: str | None = None) -> RefreshResult:
+    """Refresh the lake from landed lines held in a table instead of files.
+
+    ``landed`` has the landing columns, ``source_file`` and ``file_modified``.
+    """
+    def ingest(events: EventLog, result: RefreshResult) -> T.StructType:
+        schema = bronze_stream.landing_columns(landed.schema)
+        if not exists(spark, lake.landing_schema):
+            bronze_stream.store_landing_schema(spark, schema, lake.landing_schema)
+        result.bronze_batches = [bronze_stream.write_bronze_batch(landed, lake, _stamp("t"), events)]
+        return schema
+
+    return _refresh(spark, lake, rules, ingest, update_id)
+
+
+def _refresh(spark: SparkSession, lake: Lake, rules: list[Rule],
+             ingest: Callable[[EventLog, RefreshResult], T.StructType], update_id: str | None = None,
+             max_files_per_trigger: int | None = None) -> RefreshResult:
+    """Bronze by ``ingest``, then Silver, reprocessing of corrected months and Gold."""
     events = EventLog(spark, lake.ops("pipeline_events"), update_id)
     events.update_started()
     result = RefreshResult(events.update_id)
     try:
-        schema, result.bronze_batches, result.reloaded = refresh_bronze(
-            spark, landing_root, lake, events, max_files_per_trigger)
+        schema = ingest(events, result)
         result.silver_batches = refresh_silver(spark, lake, schema, rules, events, max_files_per_trigger)
         versions = stored_versions(spark, lake, "bronze")
         # Batch ids are partition values: one per micro-batch or reload, a short list.

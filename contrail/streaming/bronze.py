@@ -51,9 +51,9 @@ def infer_landing_schema(spark: SparkSession, landing_root: str, store: str,
     ``store`` must lie outside the landing tree. When it already holds a
     schema, that schema is returned and nothing is inferred again.
     """
-    stored = spark.read.text(store).first() if exists(spark, store) else None
+    stored = stored_landing_schema(spark, store)
     if stored is not None:
-        return T.StructType.fromJson(json.loads(stored.value))
+        return stored
     schema = (spark.read.option("header", True).option("inferSchema", True)
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
               .option("samplingRatio", sampling_ratio).csv(landing_root).schema)
@@ -61,6 +61,12 @@ def infer_landing_schema(spark: SparkSession, landing_root: str, store: str,
     return schema
 
 
+def stored_landing_schema(spark: SparkSession, store: str) -> T.StructType | None:
+    """The schema kept at ``store``, or None before the first run."""
+    line = spark.read.text(store).first() if exists(spark, store) else None
+    return None if line is None else T.StructType.fromJson(json.loads(line.value))
+
+
 def store_landing_schema(spark: SparkSession, schema: T.StructType, store: str) -> None:
     """Keep a known landing schema at ``store``, so that none is inferred."""
     spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.text(store)
@@ -72,6 +78,11 @@ def schema_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
+def landing_columns(landed: T.StructType) -> T.StructType:
+    """The CSV's own columns of a table of landed lines."""
+    return T.StructType([f for f in landed.fields if f.name not in ("source_file", "file_modified")])
+
+
 def bronze_schema(landing: T.StructType) -> T.StructType:
     """Bronze table schema: the landing columns, lineage and partition columns."""
     return T.StructType(list(landing.fields) + LINEAGE_SCHEMA)

@@ -30,20 +30,27 @@ class EventLog:
         self.path = path
         self.update_id = update_id or str(uuid.uuid4())
 
-    def _append(self, level: str, event_type: str, message: str, flow: str | None,
-                details: dict | None) -> None:
-        row = (str(uuid.uuid4()), datetime.now(timezone.utc), level, event_type, message,
-               (self.update_id, flow), json.dumps(details or {}))
-        self.spark.createDataFrame([row], EVENT_SCHEMA).write.mode("append").parquet(self.path)
+    def _event(self, level: str, event_type: str, message: str, flow: str | None, details: dict) -> tuple:
+        return (str(uuid.uuid4()), datetime.now(timezone.utc), level, event_type, message,
+                (self.update_id, flow), json.dumps(details))
+
+    def _append(self, *events: tuple) -> None:
+        self.spark.createDataFrame(list(events), EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def update_started(self, cause: str = "scheduled run") -> None:
-        self._append("INFO", "create_update", f"Update {self.update_id} started by {cause}.", None,
-                     {"create_update": {"cause": cause}})
+        self._append(self._event("INFO", "create_update", f"Update {self.update_id} started by {cause}.", None,
+                                 {"create_update": {"cause": cause}}))
+
+    def planned(self, techniques: dict[str, str]) -> None:
+        """How each flow is going to be refreshed."""
+        self._append(*[self._event("INFO", "planning_information",
+                                   f"Flow '{flow}' has been planned to be executed as {technique}.", flow,
+                                   {"planning_information": {"technique": technique}})
+                       for flow, technique in techniques.items()])
 
-    def planned(self, flow: str, technique: str) -> None:
-        self._append("INFO", "planning_information",
-                     f"Flow '{flow}' has been planned to be executed as {technique}.", flow,
-                     {"planning_information": {"technique": technique}})
+    def completed(self, *flows: str) -> None:
+        """Flows that ended well and report no row counts."""
+        self._append(*[self._progress(flow, {"status": "COMPLETED"}) for flow in flows])
 
     def flow_progress(self, flow: str, status: str, rows_out: int | None = None,
                       expectations: list[dict] | None = None) -> None:
@@ -52,12 +59,15 @@ class EventLog:
             progress["metrics"] = {"num_output_rows": rows_out}
         if expectations is not None:
             progress["data_quality"] = {"expectations": expectations}
-        self._append("INFO", "flow_progress", f"Flow '{flow}' is {status}.", flow,
-                     {"flow_progress": progress})
+        self._append(self._progress(flow, progress))
+
+    def _progress(self, flow: str, progress: dict) -> tuple:
+        return self._event("INFO", "flow_progress", f"Flow '{flow}' is {progress['status']}.", flow,
+                           {"flow_progress": progress})
 
     def error(self, flow: str | None, message: str) -> None:
-        self._append("ERROR", "flow_progress", message, flow, {"flow_progress": {"status": "FAILED"}})
+        self._append(self._event("ERROR", "flow_progress", message, flow, {"flow_progress": {"status": "FAILED"}}))
 
     def update_finished(self, state: str) -> None:
-        self._append("INFO", "update_progress", f"Update {self.update_id} is {state}.", None,
-                     {"update_progress": {"state": state}})
+        self._append(self._event("INFO", "update_progress", f"Update {self.update_id} is {state}.", None,
+                                 {"update_progress": {"state": state}}))
