@@ -64,115 +64,103 @@ def acquisition_lines(inp: ReportInputs) -> list[Line]:
 
 
 def coverage_lines(inp: ReportInputs) -> list[Line]:
+    """Is the newest month here, and is every month before it?"""
     months = checks.ingest_months(inp.bronze)
-    rng = checks.coverage_range(months).first()
-    if rng.months_present == 0:
-        return [(ERROR, "Bronze is empty", "0", "no months ingested")]
-    lines: list[Line] = [(INFO, "Month range", f"{_ym(rng.first_month)} → {_ym(rng.last_month)}",
-                          f"{rng.months_present} months present")]
-    gaps = [_ym(r.month) for r in checks.coverage_gaps(months).orderBy("month").collect()]
-    lines.append((WARN if gaps else INFO, "Gaps inside range", str(len(gaps)), _listed(gaps)))
+    held = checks.coverage_range(months).first()
+    if held.months_present == 0:
+        return [(ERROR, "Months in Bronze", "0", "nothing has been ingested yet")]
+    newest = checks.freshness(months, inp.as_of).first()
+    late = max(newest.months_behind, 0)
+    lines: list[Line] = [(newest.severity, "Newest month", _ym(newest.last_month),
+                          f"{late} behind {_ym(newest.expected_month)}, the newest one due" if late else "on schedule")]
+    missing = [_ym(r.month) for r in checks.coverage_gaps(months).orderBy("month").collect()]
+    lines.append((WARN if missing else INFO, "Missing in between", str(len(missing)), _listed(missing)))
     if inp.landed_months is not None:
-        empty = [_ym(r.month) for r in checks.empty_months(inp.landed_months, months).orderBy("month").collect()]
-        if empty:
-            lines.append((ERROR, "Months with zero rows", str(len(empty)), _listed(empty)))
-    fresh = checks.freshness(months, inp.as_of).first()
-    behind = fresh.months_behind
-    lines.append((fresh.severity, "Freshness", "up to date" if behind <= 0 else f"{behind} month(s) behind",
-                  f"latest present {_ym(fresh.last_month)}, expected {_ym(fresh.expected_month)}"))
+        hollow = [_ym(r.month) for r in checks.empty_months(inp.landed_months, months).orderBy("month").collect()]
+        lines.append((ERROR if hollow else INFO, "Landed but not in Bronze", str(len(hollow)), _listed(hollow)))
+    lines.append((INFO, "Months in Bronze", str(held.months_present), f"since {_ym(held.first_month)}"))
     return lines
 
 
 def reconciliation_lines(inp: ReportInputs, newest_update: DataFrame | None) -> list[Line]:
+    """Did every ingested row reach exactly one Silver table?"""
     from contrail.operators.quality import clean_rows, rejected_rows
     from contrail.operators.versions import keep_latest_batch
 
     rec = checks.reconciliation(keep_latest_batch(inp.bronze), clean_rows(inp.silver),
                                 rejected_rows(inp.silver)).first()
-    lines: list[Line] = [
-        (INFO, "Bronze rows", f"{rec.bronze_rows:,}", None),
-        (INFO, "Silver clean", f"{rec.clean_rows:,}", None),
-        (INFO, "Silver rejected", f"{rec.rejected_rows:,}", None),
-        (rec.severity, "Bronze − Silver", f"{rec.unaccounted:,}",
-         "must be 0 — Silver is a total, disjoint split of Bronze" if rec.unaccounted else "reconciles"),
-    ]
+    lines: list[Line] = [(rec.severity, "Rows unaccounted for", f"{rec.unaccounted:,}",
+                          f"{rec.bronze_rows:,} ingested, {rec.clean_rows:,} accepted, {rec.rejected_rows:,} rejected")]
     if newest_update is None:
-        lines.append((WARN, "Bronze expectations", "unreadable", "no pipeline event log"))
-        return lines
+        return [*lines, (WARN, "Ingest checks", "unknown", "the pipeline has logged no run")]
     for r in checks.expectation_metrics(newest_update).orderBy("name").collect():
         if r.name is None:
-            lines.append((INFO, "Bronze expectations", "none reported", r.detail))
+            lines.append((r.severity, "Ingest checks", "0", "the newest run logged none"))
         else:
-            lines.append((r.severity, f"Expectation {r.name}", f"{r.passed} passed / {r.failed} failed", r.detail))
+            lines.append((r.severity, f"Rows failing {r.name}", str(r.failed), f"{r.passed} passed; {r.detail}"))
     return lines
 
 
 def quality_lines(inp: ReportInputs, month: date | None) -> list[Line]:
+    """How much of one month was rejected, is that unusual, and which rules did it?"""
     quality = checks.month_quality(inp.silver)
     chosen = checks.chosen_month(quality, month)
     rate = checks.rejection_rate(quality, chosen).first()
     if rate.month is None:
-        return [(ERROR, "Silver is empty", "0", None)]
-    lines: list[Line] = [
-        (INFO, "Month evaluated", _ym(rate.month), None),
-        (INFO, "Rows evaluated", f"{rate.rows_evaluated:,}", None),
-        (rate.severity, "Rejection rate", f"{rate.rejected_pct}%", f"{rate.rejected_rows:,} rejected rows"),
-    ]
+        return [(ERROR, "Scored rows", "0", "Silver holds no month to judge")]
+    lines: list[Line] = [(rate.severity, f"Rejected in {_ym(rate.month)}", f"{rate.rejected_pct} %",
+                          f"{rate.rejected_rows:,} of {rate.rows_evaluated:,} rows")]
     drift = checks.rejection_drift(quality, chosen).first()
     if drift is not None:
-        lines.append((drift.severity, "vs trailing average", f"{drift.drift:+}pp",
-                      f"this month {drift.rejected_pct}% · previous {drift.prior_months}-month avg "
-                      f"{drift.trailing_avg}%"))
+        lines.append((drift.severity, "Change in rejections", f"{drift.drift:+} points",
+                      f"{drift.trailing_avg} % was usual over {drift.prior_months} earlier month(s)"))
     rejected = inp.silver.where(F.col("rejection_reason").isNotNull())
+    new = [r.rule_code for r in checks.new_failure_modes(rejected, chosen).orderBy("rule_code").collect()]
+    lines.append((WARN if new else INFO, "Rules broken since last month", str(len(new)), _listed(new)))
     for r in checks.rule_counts(rejected, chosen, inp.rules).orderBy("rank").collect():
-        lines.append((INFO, r.rule, f"{r.violations:,}", r.category))
+        lines.append((INFO, f"Broke {r.rule}", f"{r.violations:,}", r.category))
     silent = [r.rule_code for r in checks.silent_rules(rejected, chosen, inp.rules).orderBy("rule_code").collect()]
-    lines.append((INFO, "Rules with zero failures", str(len(silent)), _listed(silent, len(silent))))
-    new = [r.rule_code for r in checks.new_failure_modes(rejected, chosen).orderBy("rule_code").collect()]
-    if new:
-        lines.append((WARN, "New failure modes", str(len(new)), _listed(new, len(new))))
+    lines.append((INFO, "Rules nothing broke", str(len(silent)), _listed(silent)))
     return lines
 
 
 def pipeline_lines(newest_update: DataFrame | None) -> list[Line]:
-    if newest_update is None or newest_update.limit(1).count() == 0:
-        return [(WARN, "No pipeline update found", "—", None)]
-    lines: list[Line] = []
-    techniques = checks.refresh_techniques(newest_update).orderBy("seq").collect()
-    for r in techniques:
-        lines.append((INFO, r.flow, r.technique, None))
-    recomputed = [r.flow for r in techniques if r.gold_recompute]
-    if recomputed:
-        lines.append((WARN, "Gold full recomputes", str(len(recomputed)),
-                      _listed(recomputed)))
-    for r in checks.flow_durations(newest_update).collect():
-        lines.append((INFO, f"{r.flow} · duration", f"{r.secs}s", f"{r.rows_out:,} rows written"))
-    err = checks.flow_errors(newest_update).first()
-    lines.append((err.severity, "Flow errors", str(err.error_count), err.detail))
+    """Did the newest run fail anywhere, and where did it spend its time?"""
+    if newest_update is None or newest_update.isEmpty():
+        return [(WARN, "Newest run", "unknown", "the pipeline has logged no run")]
+    failed = checks.flow_errors(newest_update).first()
+    lines: list[Line] = [(failed.severity, "Errors logged", str(failed.error_count), failed.detail)]
+    planned = checks.refresh_techniques(newest_update).orderBy("seq").collect()
+    whole = [r.flow for r in planned if r.gold_recompute]
+    lines.append((WARN if whole else INFO, "Gold tables rebuilt whole", str(len(whole)), _listed(whole)))
+    lines += [(INFO, f"Refresh of {r.flow}", r.technique, None) for r in planned]
+    lines += [(INFO, f"Time in {r.flow}", f"{r.secs} s", f"wrote {r.rows_out:,} rows")
+              for r in checks.flow_durations(newest_update).collect()]
     return lines
 
 
 def gold_lines(inp: ReportInputs) -> list[Line]:
-    health = checks.gold_health(inp.gold, checks.month_quality(inp.silver)).collect()
-    order = {name: i for i, name in enumerate(inp.gold)}
+    """Can each Gold table be read, and does it reach the newest month?"""
+    health = {r.table_name: r for r in checks.gold_health(inp.gold, checks.month_quality(inp.silver)).collect()}
     lines: list[Line] = []
-    for r in sorted(health, key=lambda r: order.get(r.table_name, 99)):
-        value = "unreadable" if r.row_count is None else f"{r.row_count:,} rows"
-        lines.append((r.severity, r.table_name, value, f"latest month {_ym(r.last_month)}"))
+    for r in (health[name] for name in inp.gold if name in health):
+        if r.row_count is None:
+            lines.append((r.severity, r.table_name, "missing", "the table cannot be read"))
+        else:
+            lines.append((r.severity, r.table_name, _ym(r.last_month) or "empty", f"{r.row_count:,} rows"))
     return lines
 
 
 def volume_lines(inp: ReportInputs) -> list[Line]:
+    """Does the newest month hold about as many flights and carriers as usual?"""
     kpi = inp.gold.get("airline_monthly_kpi")
     vol = checks.volume_anomaly(kpi).first()
     if vol.month is None:
-        return [(INFO, "Insufficient history", str(vol.flights), "need 2+ months to compare")]
-    lines: list[Line] = [(vol.severity, "Flights vs trailing average", f"{vol.deviation * 100:+.1f}%",
-                          f"{vol.flights:,} this month · {vol.trailing_avg:,.0f} avg of previous "
-                          f"{vol.prior_months}" + (" — possible partial file" if vol.severity != INFO else ""))]
+        return [(INFO, "Months to compare", str(vol.flights), "a second month is needed")]
     gone = [r.reporting_airline for r in checks.carrier_dropouts(kpi).orderBy("reporting_airline").collect()]
-    lines.append((WARN if gone else INFO, "Carriers dropped out", str(len(gone)), _listed(gone)))
-    return lines
+    return [(vol.severity, f"Flights in {_ym(vol.month)}", f"{vol.flights:,}",
+             f"{vol.deviation:+.1%} on the mean of {vol.prior_months} earlier month(s)"),
+            (WARN if gone else INFO, "Carriers no longer reporting", str(len(gone)), _listed(gone))]
 
 
 # ------------------------------------------------------------------ assembly
@@ -187,16 +175,15 @@ def guarded(section: str, build: Callable[[], list[Line]]) -> list[tuple[str, Li
 
 def verdict_lines(body: list[tuple[str, Line]], update_id: str | None, acq_run: str | None,
                   generated_at: datetime) -> list[Line]:
-    """Worst severity as FAIL / WARN / OK, counts of ERROR and WARN lines, and the run header."""
+    """Worst severity as FAIL / WARN / OK, counts of ERROR and WARN lines, and what the report covers."""
     errors = sum(1 for _, line in body if line[0] == ERROR)
     warns = sum(1 for _, line in body if line[0] == WARN)
     verdict = "FAIL" if errors else "WARN" if warns else "OK"
     severity = ERROR if errors else WARN if warns else INFO
     return [
-        (severity, "Run verdict", verdict, f"{errors} error(s), {warns} warning(s)"),
-        (INFO, "Pipeline update", update_id or "—", None),
-        (INFO, "Acquisition run", acq_run or "—", None),
-        (INFO, "Generated", generated_at.isoformat(), None),
+        (severity, "Overall", verdict, f"{errors} line(s) need repair, {warns} need a look"),
+        (INFO, "Covers pipeline run", update_id or "none", f"reported {generated_at:%Y-%m-%d %H:%M} UTC"),
+        (INFO, "Covers acquisition run", acq_run or "none", None),
     ]
 
 

@@ -8,9 +8,11 @@ stored for each file; they are then loaded again as a new version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+READ_BYTES = 1 << 16
+
 
 def detect_overwrites(listing: DataFrame, ingested: DataFrame,
                       path_col: str = "source_file", time_col: str = "file_modified") -> DataFrame:
@@ -29,24 +31,20 @@ def detect_overwrites(listing: DataFrame, ingested: DataFrame,
             .select("path", "listed_time", "last_read_time"))
 
 
-def header_fields(header_line: str) -> list[str]:
-    """Column names of a CSV header line (quotes removed, spaces kept)."""
-    return [f.strip().strip('"') for f in header_line.rstrip("\r\n").split(",")]
-
-
-def header_changes(stored: list[str], current: list[str]) -> list[str]:
-    """Differences between a stored and a new header; empty when identical.
+def header_changes(stored: list[str], header: Column) -> Column:
+    """Differences between the stored column names and a CSV header line; empty when identical.
 
-    Reports removed, added and renamed columns, and a reorder of the same set.
+    Reports removed and added columns, and a reorder of the same set. Quotes
+    and outer spaces of a name do not count; a NULL header is unreadable.
     """
-    changes = []
-    removed = [c for c in stored if c not in current]
-    added = [c for c in current if c not in stored]
-    changes += [f"removed column {c}" for c in removed]
-    changes += [f"added column {c}" for c in added]
-    if not removed and not added and stored != current:
-        changes.append("columns reordered")
-    return changes
+    expected = F.array(*[F.lit(c) for c in stored])
+    current = F.transform(F.split(header, ","), lambda name: F.btrim(F.btrim(name), F.lit('"')))
+    removed, added = F.array_except(expected, current), F.array_except(current, expected)
+    reordered = (F.size(removed) == 0) & (F.size(added) == 0) & (current != expected)
+    return F.when(header.isNull(), F.array(F.lit("unreadable header"))).otherwise(F.concat(
+        F.transform(removed, lambda name: F.concat(F.lit("removed column "), name)),
+        F.transform(added, lambda name: F.concat(F.lit("added column "), name)),
+        F.when(reordered, F.array(F.lit("columns reordered"))).otherwise(F.array().cast("array<string>"))))
 
 
 def _as_uri(path: str) -> str:
@@ -66,9 +64,12 @@ def _first_lines(batches):
         for path in batch["path"]:
             try:
                 filesystem, inner = pafs.FileSystem.from_uri(_as_uri(path))
+                head = b""
                 with filesystem.open_input_stream(inner) as stream:
-                    head = stream.read(1 << 16).split(b"\n", 1)[0]
-                headers.append(head.decode("utf-8", errors="replace").rstrip("\r"))
+                    while b"\n" not in head and (more := stream.read(READ_BYTES)):
+                        head += more
+                line = head.split(b"\n", 1)[0]
+                headers.append(line.decode("utf-8", errors="replace").rstrip("\r"))
             except (OSError, ValueError):
                 headers.append(None)
         yield pd.DataFrame({"path": batch["path"], "header": headers})
@@ -77,6 +78,6 @@ def _first_lines(batches):
 def read_header_lines(paths: DataFrame) -> DataFrame:
     """First line of each listed file (``path`` column), read on the executors.
 
-    Only the first 64 KiB of a file is read; an unreadable file gives NULL.
+    A file is read up to its first line end; an unreadable file gives NULL.
     """
     return paths.select("path").distinct().mapInPandas(_first_lines, "path string, header string")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from contrail.operators.bronze import HAS_FLIGHT_DATE, VALID_PARTITION, add_lineage
 from contrail.plans.lake import LAYER_PARTITIONS, Lake, exists, file_version, record_batch, write_partitions
-from contrail.sources.landing import header_changes, header_fields, read_header_lines
+from contrail.sources.landing import header_changes, read_header_lines
 from contrail.streaming.event_log import EventLog
 
 BRONZE_FLOW = "main.bronze.bronze_flights_raw"
@@ -96,16 +96,8 @@ def check_headers(new_files: DataFrame, schema: T.StructType) -> DataFrame:
     Returns ``path, header_matches, changes``; the first lines are read on the
     executors.
     """
-    expected = [f.name for f in schema.fields]
-
-    def compare(header):
-        if header is None:
-            return ["unreadable header"]
-        return header_changes(expected, header_fields(header))
-
-    changes = F.udf(compare, "array<string>")
     return (read_header_lines(new_files)
-            .withColumn("changes", changes("header"))
+            .withColumn("changes", header_changes([f.name for f in schema.fields], F.col("header")))
             .select("path", (F.size("changes") == 0).alias("header_matches"), "changes"))
 
 
