@@ -531,6 +531,29 @@ def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_tables.build_gold(spark, quality.clean_rows(Inputs(spark, tables_dir).stored_silver()), lake)
 
 
+def redefined_ratings(spark: SparkSession, tables_dir: str, definitions: dict[str, str]) -> DataFrame:
+    """Build Gold, then apply edited ``definitions``; each carrier's monthly rating before and after."""
+    lake = Lake(new_work_dir(spark, "gold-edit"))
+    clean = quality.clean_rows(Inputs(spark, tables_dir).stored_silver())
+    first, second = gold_tables.new_refresh_id(), gold_tables.new_refresh_id()
+    gold_tables.materialize_sql(spark, gold.read_definitions(), clean, lake, first)
+    gold_tables.redefine_gold(spark, gold.read_definitions(), definitions, clean, lake, second)
+    key, shown = ["year", "month", "reporting_airline"], ["on_time_pct", "otp_rank", "otp_trend_direction"]
+
+    def ratings(refresh_id: str, suffix: str) -> DataFrame:
+        # The trend is stored whole each time. Naming the refresh also keeps Spark from reusing one scan for both.
+        trend = read_partitioned(spark, lake.gold("monthly_trend")).where(F.col("refresh") == refresh_id)
+        return trend.select(*key, F.struct(*[F.col(c).alias(f"{c}_{suffix}") for c in shown]).alias(suffix))
+
+    before = ratings(first, "before")
+    # A definition that the trend does not read leaves its ratings as they were.
+    changed = gold.changed_definitions(gold.read_definitions(), definitions)
+    after = ratings(second if "monthly_trend" in changed else first, "after")
+    both = before.join(after, [before[k].eqNullSafe(after[k]) for k in key], "full")
+    return both.select(*[F.coalesce(before[k], after[k]).alias(k) for k in key],
+                       *[F.col(f"{when}.{c}_{when}") for c in shown for when in ("before", "after")])
+
+
 # ---------------------------------------------------------------- acquisition runs
 
 def extract_archives(spark: SparkSession, tables_dir: str, min_bytes: int = SMALL_ARCHIVE_BYTES) -> DataFrame:

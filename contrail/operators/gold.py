@@ -35,6 +35,20 @@ def read_definition(name: str, sql_dir: str | Path = SQL_DIR) -> str:
     return (Path(sql_dir) / f"{name}.sql").read_text()
 
 
+def read_definitions(sql_dir: str | Path = SQL_DIR) -> dict[str, str]:
+    """SQL text of every Gold table, in build order."""
+    return {name: read_definition(name, sql_dir) for name in GOLD_TABLES}
+
+
+def changed_definitions(old: dict[str, str], new: dict[str, str]) -> dict[str, str]:
+    """Of ``new``, the definitions that differ from ``old`` and those that read one of them, directly or not."""
+    changed: dict[str, str] = {}
+    for name, text in new.items():
+        if text != old.get(name) or any("{" + earlier + "}" in text for earlier in changed):
+            changed[name] = text
+    return changed
+
+
 def run_definition(text: str, **frames: DataFrame) -> DataFrame:
     """Run SQL text whose ``{name}`` placeholders are the given DataFrames."""
     spark = next(iter(frames.values())).sparkSession

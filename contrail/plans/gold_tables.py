@@ -1,17 +1,17 @@
 """Materializing and refreshing the Gold tables.
 
-``materialize_sql`` runs each Gold definition from its SQL file, in the
-caller's order, and stores the result; a later definition reads the stored
-output of an earlier one. ``refresh_gold`` recomputes only the data months a
-change touched and records them, so readers take those months from the new
+``materialize_sql`` runs Gold definitions in the caller's order and stores the
+results; a later definition reads the stored output of an earlier one.
+``redefine_gold`` rebuilds what an edited definition reaches.
+``refresh_gold`` recomputes only the data months a change touched and records them, so readers take those months from the new
 refresh only; the trend table, which looks across months, is rebuilt whole.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,22 +54,20 @@ def read_gold(spark: SparkSession, lake: Lake, name: str, columns: list[str] | N
     return rows.select(*columns) if columns else rows
 
 
-def materialize_sql(spark: SparkSession, sql_dir: str | Path, names: list[str], clean: DataFrame,
-                    lake: Lake, refresh_id: str | None = None) -> DataFrame:
-    """Store each ``<name>.sql`` over ``{clean}`` in order; returns row counts.
+def materialize_sql(spark: SparkSession, definitions: dict[str, str], clean: DataFrame, lake: Lake,
+                    refresh_id: str | None = None) -> DataFrame:
+    """Store each definition's result over ``{clean}``, in order; returns row counts.
 
-    A definition may name an earlier output as ``{<name>}``; it then reads the
-    stored table.
+    A definition may name another table as ``{<name>}``; it then reads the
+    stored table, so that table is defined earlier or was stored before.
     """
     refresh_id = refresh_id or new_refresh_id()
     counts = []
     stored_schemas = {}
-    for name in names:
-        text = gold.read_definition(name, sql_dir)
+    for name, text in definitions.items():
         frames = {"clean": clean}
-        for earlier in names[: names.index(name)]:
-            if "{" + earlier + "}" in text:
-                frames[earlier] = read_gold(spark, lake, earlier, schema=stored_schemas.get(earlier))
+        for other in set(re.findall(r"\{(\w+)\}", text)) - {"clean"}:
+            frames[other] = read_gold(spark, lake, other, schema=stored_schemas.get(other))
         result = gold.run_definition(text, **frames)
         store_months(result, lake.gold(name), refresh_id)
         stored_schemas[name] = result.schema
@@ -80,7 +78,24 @@ def materialize_sql(spark: SparkSession, sql_dir: str | Path, names: list[str],
 
 def build_gold(spark: SparkSession, clean: DataFrame, lake: Lake) -> DataFrame:
     """Full build of all eight Gold tables from the packaged definitions."""
-    return materialize_sql(spark, gold.SQL_DIR, list(gold.GOLD_TABLES), clean, lake)
+    return materialize_sql(spark, gold.read_definitions(), clean, lake)
+
+
+def redefine_gold(spark: SparkSession, old: dict[str, str], new: dict[str, str], clean: DataFrame, lake: Lake,
+                  refresh_id: str | None = None) -> DataFrame:
+    """Store anew the tables whose definition changed and all that read them; row counts of those.
+
+    Months that a table held before are recorded as refreshed, so a month that
+    the new definition leaves empty reads as empty. Other tables stay as they are.
+    """
+    refresh_id = refresh_id or new_refresh_id()
+    changed = gold.changed_definitions(old, new)
+    for name in changed:
+        held = read_partitioned(spark, lake.gold(name))
+        if held is not None:
+            append_rows(held.select(F.lit(name).alias("table_name"), "year", "month",
+                                    F.lit(refresh_id).alias("refresh")).distinct(), lake.ops(REFRESH_LOG))
+    return materialize_sql(spark, changed, clean, lake, refresh_id)
 
 
 def refresh_months(scored_versions: DataFrame, changed: DataFrame) -> DataFrame:
