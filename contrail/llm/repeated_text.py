@@ -8,6 +8,11 @@ corpus are dropped. The others are sorted, bucket by bucket, by the bytes that
 follow and by those before. The ranks of a cover place settle all strings
 around it: two are equal if the ranks agree to the depth each side needs. A
 bucket holds what surrounds its places, never whole texts.
+
+The places of a very common line would all fall into one bucket. The strings
+around them are told apart by a 128-bit digest instead: each batch sends the
+first of its equal strings to a slice chosen by the digest, so no slice gets a
+string more than once a batch.
 """
 
 from __future__ import annotations
@@ -27,6 +32,12 @@ LENGTH, GRAM = 100, 32
 # Places in a string where a whole gram fits.
 WIDTH = LENGTH - GRAM + 1
 NEVER = np.uint64((1 << 64) - 1)
+# Equal cover places that a bucket sorts, at most.
+MOST_SORTED = 2_000
+# Common places whose strings make up about one slice.
+PLACES_A_SLICE = 8_000
+STRING = np.dtype([("high", "<u8"), ("low", "<u8"), ("known", "?"), ("order", "<i8"), ("key", "<i8"), ("start", "<i4")])
+RANGES = "key long, starts binary, ends binary"
 
 
 def _sliding(values: np.ndarray, pick, ahead: bool) -> np.ndarray:
@@ -204,6 +215,20 @@ def later_strings(tokens: np.ndarray, reach: np.ndarray, count: np.ndarray, text
     return found
 
 
+def start_ranges(keys: np.ndarray, starts: np.ndarray) -> list[tuple[int, bytes, bytes]]:
+    """Per text, the first and last of each run of consecutive starts."""
+    if not len(keys):
+        return []
+    order = np.lexsort((starts, keys))
+    keys, starts = keys[order], starts[order].astype("<i4")
+    begin = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (np.diff(starts) > 1)])
+    end = np.r_[begin[1:], len(starts)] - 1
+    own = keys[begin]
+    cuts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+    return [(int(own[a]), starts[begin[a:b]].tobytes(), starts[end[a:b]].tobytes())
+            for a, b in zip(cuts, np.r_[cuts[1:], len(own)], strict=True)]
+
+
 def _sort_buckets(batches: Iterable) -> Iterator:
     """Per text, ranges of starts whose string occurred before, for the buckets of one slice."""
     import pyarrow as pa
@@ -220,18 +245,58 @@ def _sort_buckets(batches: Iterable) -> Iterator:
     reach = place - first
     found = later_strings(tokens, reach, last - first + 1, texts)
     rows, distance = np.nonzero(found)
-    starts = np.stack([keys[rows], place[rows] - distance], 1)
-    starts = starts[np.lexsort((starts[:, 1], starts[:, 0]))]
-    if not len(starts):
-        return
-    new = np.r_[True, (starts[1:, 0] != starts[:-1, 0]) | (np.diff(starts[:, 1]) > 1)]
-    begin = np.flatnonzero(new)
-    end = np.r_[begin[1:], len(starts)] - 1
-    own = starts[begin, 0]
-    cuts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-    yield rows_batch([(int(own[a]), starts[begin[a:b], 1].astype("<i4").tobytes(), starts[end[a:b], 1].astype("<i4").tobytes())
-                      for a, b in zip(cuts, np.r_[cuts[1:], len(own)], strict=True)],
-                     "key long, starts binary, ends binary")
+    if len(rows):
+        yield rows_batch(start_ranges(keys[rows], place[rows] - distance), RANGES)
+
+
+def split_strings(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each group of equal strings in corpus order, and those that come later."""
+    strings = strings[np.lexsort([strings[name] for name in reversed(STRING.names)])]
+    high, low = strings["high"], strings["low"]
+    new = np.ones(len(strings), bool)
+    new[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
+    first = strings[new]
+    mine = first[np.cumsum(new) - 1]
+    # A text that was read twice is one text.
+    return first, strings[(strings["key"] != mine["key"]) | (strings["start"] != mine["start"])]
+
+
+def _deal_strings(slices: int):
+    """Task body: the strings around common places, dealt by digest; those that come later in a batch are settled."""
+    def deal(batches: Iterable) -> Iterator:
+        for batch in batches:
+            order, first, last, around = (batch.column(name) for name in ("order", "first", "last", "around"))
+            first = first.to_numpy()
+            counts = last.to_numpy() - first + 1
+            digests = b"".join([hashlib.blake2b(text[i:i + LENGTH], digest_size=16).digest()
+                                for text, n in zip(around.to_pylist(), counts.tolist(), strict=True) for i in range(n)])
+            strings = np.zeros(counts.sum(), STRING)
+            strings["high"], strings["low"] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+            strings["known"] = np.repeat(order.is_valid().to_numpy(zero_copy_only=False), counts)
+            strings["order"] = np.repeat(order.fill_null(0).to_numpy(), counts)
+            strings["key"] = np.repeat(batch.column("key").to_numpy(), counts)
+            strings["start"] = np.arange(len(strings)) - np.repeat(np.cumsum(counts) - counts - first, counts)
+            sent, later = split_strings(strings)
+            part = (sent["high"] % np.uint64(slices)).astype(int)
+            sent = sent[np.argsort(part, kind="stable")]
+            cuts = np.cumsum(np.bincount(part, minlength=slices))
+            rows = [(number, piece.tobytes(), None, None, None)
+                    for number, piece in enumerate(np.split(sent, cuts[:-1])) if len(piece)]
+            rows += [(key % slices, None, key, starts, ends) for key, starts, ends in start_ranges(later["key"], later["start"])]
+            if rows:
+                yield rows_batch(rows, f"slice int, strings binary, {RANGES}")
+    return deal
+
+
+def _match_strings(batches: Iterable) -> Iterator:
+    """Per text, ranges of starts whose string occurred before, for the strings of one slice."""
+    import pyarrow as pa
+
+    table = pa.Table.from_batches(batches)
+    later = split_strings(np.frombuffer(b"".join(table["strings"].drop_null().to_pylist()), STRING))[1]
+    settled = table.select(["key", "starts", "ends"]).filter(table["key"].is_valid())
+    yield from settled.to_batches()
+    yield rows_batch(start_ranges(later["key"], later["start"]), RANGES)
 
 
 def _remove(batches: Iterable) -> Iterator:
@@ -287,9 +352,18 @@ def find_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = stage(named.join(repeated.join(firsts, "key"), "key").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
                   .select("key", "first_id", "text", "repeated"), "repeating")
     around = stage(texts.mapInArrow(_surroundings(bits), AROUND), "surroundings")
-    ranges = "key long, starts binary, ends binary"
-    found = (around.where("slice is not null").groupBy("slice").applyInArrow(per_slice(_sort_buckets, ranges), ranges)
-             .unionByName(around.where("slice is null").select("key", "starts", "ends"))
+    placed = around.where("slice is not null")
+    common = stage(placed.groupBy("token").count().where(F.col("count") > MOST_SORTED), "common-places")
+    found = around.where("slice is null").select("key", "starts", "ends")
+    places = common.agg(F.sum("count")).first()[0]
+    if places:
+        # One row for every MOST_SORTED places at most, so small enough for every task.
+        common = F.broadcast(common.select("token"))
+        dealt = (placed.join(common, "token", "left_semi").select("key", "order", "first", "last", "around")
+                 .mapInArrow(_deal_strings(-(-places // PLACES_A_SLICE)), f"slice int, strings binary, {RANGES}"))
+        found = found.unionByName(dealt.groupBy("slice").applyInArrow(per_slice(_match_strings, RANGES), RANGES))
+        placed = placed.join(common, "token", "left_anti")
+    found = (found.unionByName(placed.groupBy("slice").applyInArrow(per_slice(_sort_buckets, RANGES), RANGES))
              .groupBy("key").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends")))
     removed = (texts.select("key", "text").join(found, "key").select("key", "text", "starts", "ends")
                .mapInArrow(_remove, "key long, kept_sha256 string, removed array<struct<start:int,end:int>>")

@@ -126,7 +126,7 @@ def test_components_of_a_long_path(spark):
     assert found == {i: 0 for i in range(n + 1)} | {1000: 1000, 1001: 1000}
 
 
-def test_repeated_text(docs, texts):
+def brute_repeated(texts):
     seen, wanted = set(), {}
     for i, text in texts:
         raw = (text or "").encode()
@@ -138,9 +138,33 @@ def test_repeated_text(docs, texts):
         edges = np.flatnonzero(np.diff(np.r_[0, gone.astype(int), 0]))
         wanted[i] = (len(raw), edges.reshape(-1, 2).tolist(),
                      hashlib.sha256(np.frombuffer(raw, np.uint8)[~gone].tobytes()).hexdigest())
-    found = {r.doc_id: (r.n_bytes, [list(s) for s in r.removed], r.kept_sha256)
-             for r in repeated_text.find_repeated_text(docs).collect()}
-    assert found == wanted
+    return wanted
+
+
+def found_repeated(docs):
+    return {r.doc_id: (r.n_bytes, [list(s) for s in r.removed], r.kept_sha256)
+            for r in repeated_text.find_repeated_text(docs).collect()}
+
+
+def test_repeated_text(docs, texts):
+    assert found_repeated(docs) == brute_repeated(texts)
+
+
+def test_a_line_in_most_texts_is_not_sorted_by_one_task(spark, monkeypatch):
+    rng = random.Random(9)
+    line = words(rng, 45)
+    # Invented texts: the line stands between words that differ, or after a beginning that some share.
+    rows = [(i, f"{words(rng, 12)} {line} {words(rng, 12)}" if i % 5 else f"{'same start ' * (i % 7)}{line} {i}") for i in range(4000)]
+    sort = repeated_text._sort_buckets
+
+    def sort_few(batches):
+        tokens = np.concatenate([batch["token"].to_numpy() for batch in batches])
+        assert np.unique(tokens, return_counts=True)[1].max() <= 2000
+        return sort(batches)
+
+    monkeypatch.setattr(repeated_text, "_sort_buckets", sort_few)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    assert found_repeated(docs) == brute_repeated(rows)
 
 
 def test_empty_tables(spark):
