@@ -3,8 +3,8 @@
 Vectors are compared within a label. A label's distinct vectors are dealt to
 shards of bounded size, and each shard gets a navigable small-world graph.
 Every vector is looked up in every shard of its label. Before a shard answers,
-an audit compares sampled queries with a plain scan; while it misses links, the
-search beam is widened. Found pairs are checked by their cosine in double
+an audit compares sampled queries with a plain scan; while it misses links or
+nearest neighbours, the search beam is widened. Found pairs are checked by their cosine in double
 precision.
 """
 
@@ -26,6 +26,8 @@ FIRST_BEAM = 32
 AUDITED, LEAST_RECALL = 64, 0.995
 # Single-precision search keeps pairs this much below the limit for the exact check.
 MARGIN = 1e-4
+# Single-precision products of the same vectors differ by less.
+ROUNDING = 1e-5
 SHARD_SCHEMA = "label string, dims int, shard int, nodes binary, copies binary, vectors binary, links binary"
 
 
@@ -50,12 +52,28 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
-def _audited_beam(layers, vectors: np.ndarray, queries: np.ndarray, least: float) -> int:
-    """The first beam width at which sampled queries find nearly all their links."""
-    sample = queries[::max(1, len(queries) // AUDITED)]
-    wanted = int((sample @ vectors.T >= least).sum())
+def _audited_beam(layers, vectors: np.ndarray, queries: np.ndarray, least: float, same: bool) -> int:
+    """The first beam width at which sampled queries find nearly all their links.
+
+    A query without links has to find its nearest vector, so the audit has
+    evidence where links are rare. With ``same``, the queries are the vectors,
+    and finding itself does not count.
+    """
+    sampled = np.arange(0, len(queries), max(1, len(queries) // AUDITED))
+    near = queries[sampled] @ vectors.T
+    if same:
+        near[np.arange(len(sampled)), sampled] = -1
+    limits = np.minimum(least, near.max(1) - ROUNDING)
+    wanted = (near >= limits[:, None]).sum(1)
     beam = FIRST_BEAM
-    while beam * 8 < len(vectors) and len(small_world.near_nodes(layers, vectors, sample, least, beam)[0]) < LEAST_RECALL * wanted:
+    while beam * 8 < len(vectors):
+        query, node = small_world.near_nodes(layers, vectors, queries[sampled], limits, beam)
+        if same:
+            query = query[node != sampled[query]]
+        found = np.bincount(query, minlength=len(sampled))
+        # Neither may queries with many links hide the others, nor the other way round.
+        if min(found.sum() / wanted.sum(), (found / wanted).mean()) >= LEAST_RECALL:
+            break
         beam *= 2
     return beam
 
@@ -91,7 +109,7 @@ def _search_shards(batches: Iterable, least: float) -> Iterator:
             for size in reversed(small_world.level_order(m)[1]):
                 layers.append(flat[:size * 2 * small_world.NEIGHBOURS].reshape(size, -1))
                 flat = flat[layers[-1].size:]
-            beam = _audited_beam(layers, vectors, queries, least - MARGIN)
+            beam = _audited_beam(layers, vectors, queries, least - MARGIN, same)
             links, parent = np.zeros(n + m, np.int64), np.arange(n + m)
             for start in range(0, n, small_world.QUERY_BLOCK):
                 a, b = small_world.near_nodes(layers, vectors, queries[start:start + small_world.QUERY_BLOCK],

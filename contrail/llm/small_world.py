@@ -119,24 +119,26 @@ def build(vectors: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
     return layers
 
 
-def near_nodes(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, least: float,
+def near_nodes(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, least: float | np.ndarray,
                beam: int) -> tuple[np.ndarray, np.ndarray]:
     """``(query, node)`` pairs of similarity ``least`` or more that the search finds.
 
+    ``least`` is one limit or one for each query.
     A query whose beam ends while still above ``least`` is searched again with
     a wider one. A beam as wide as a good part of the graph is a plain scan.
     """
     found: list[tuple[np.ndarray, np.ndarray]] = []
+    least = np.broadcast_to(np.asarray(least, np.float32), len(queries))
     for start in range(0, len(queries), QUERY_BLOCK):
         open_, width = np.arange(start, min(start + QUERY_BLOCK, len(queries))), beam
         entries = _descend(layers[:-1], vectors, queries[open_]) if width * 8 < len(vectors) else None
         while len(open_) and width * 8 < len(vectors):
             nodes, scores = beam_search(layers[-1], vectors, queries[open_], entries, width)
-            full = scores.min(1) >= least
-            q, k = np.nonzero((scores >= least) & ~full[:, None])
+            full = scores.min(1) >= least[open_]
+            q, k = np.nonzero((scores >= least[open_, None]) & ~full[:, None])
             found.append((open_[q], nodes[q, k]))
             open_, entries, width = open_[full], entries[full], width * 4
         if len(open_):
-            q, node = np.nonzero(queries[open_] @ vectors.T >= least)
+            q, node = np.nonzero(queries[open_] @ vectors.T >= least[open_, None])
             found.append((open_[q], node))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2

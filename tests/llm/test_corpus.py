@@ -203,6 +203,30 @@ def test_near_vectors(spark):
     assert found == wanted | {i: (0, i) for i, _, _ in rows[900:]}
 
 
+def test_near_vectors_of_a_label_with_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SHARD_VECTORS", 400)
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(1500, 24))
+    vectors[1400:] = vectors[:100] + rng.normal(size=(100, 24)) * 0.1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert links.sum() == 200
+    assert {r.vec_id: r.n_links for r in embedding_dedup.link_near_vectors(table).collect()} == dict(enumerate(links.tolist()))
+
+
+@pytest.mark.parametrize("same", [False, True])
+def test_audit_without_links_notices_a_search_that_misses(same):
+    rng = np.random.default_rng(7)
+    vectors = embedding_dedup._unit(rng.normal(size=(1000, 24))).astype(np.float32)
+    queries = vectors if same else embedding_dedup._unit(rng.normal(size=(1000, 24))).astype(np.float32)
+    # No node leads to one of the second half but itself.
+    links = np.stack([np.arange(1000)] + [rng.integers(0, 500, 1000) for _ in range(31)], 1)
+    layers = [np.full((1, 32), -1), links]
+    beam = embedding_dedup._audited_beam(layers, vectors, queries, 0.93, same)
+    assert beam * 8 >= len(vectors)
+
+
 def test_jobs_over_the_smallest_tables(spark, tables):
     for job, key in ((jobs.archived_pages, "page_id"), (jobs.stored_token_ids, "doc_id"), (jobs.mixed_sources, "doc_id")):
         table = "pages" if key == "page_id" else "documents"
