@@ -64,7 +64,8 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 4096."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"))
+    packed = packing.pack_documents(read_table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

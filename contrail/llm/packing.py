@@ -130,8 +130,7 @@ def place_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") -
     """``pieces`` with ``sequence_id`` and ``offset``, in as few sequences as the method finds.
 
     ``pieces`` is read twice and should be a stored table; each row has a length
-    from 1 to ``capacity``. All its columns pass through one shuffle, so leave
-    large ones out and join them by the key afterwards. Equal rows are
+    from 1 to ``capacity``. All its columns pass through one shuffle. Equal rows are
     interchangeable. Columns already named ``sequence_id`` or ``offset`` are
     replaced. An empty table gives an empty result.
     """
@@ -170,10 +169,8 @@ def place_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") -
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Place of every token piece of ``docs``: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    """Every token piece of ``docs`` with its place: ``doc_id, piece, start, length, ids, sequence_id, offset``.
 
-    ``ids_crc32`` lets a loader that cuts the documents again with
-    ``cut_documents`` check what it fills in.
+    A sequence is the ``ids`` of its pieces in the order of ``offset``.
     """
-    pieces = cut_documents(docs, tokenizer, end_id, capacity, id_col, text_col)
-    return place_pieces(stage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"), capacity)
+    return place_pieces(stage(cut_documents(docs, tokenizer, end_id, capacity, id_col, text_col), "pieces"), capacity)

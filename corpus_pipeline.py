@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 4096."""
+    """Fill sequences of 4096 with the token ids of every document."""
     return packing.pack_documents(docs, vocabulary("word_bpe_49k.json"))
 
 

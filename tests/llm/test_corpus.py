@@ -70,6 +70,21 @@ def test_large_pieces_pair_at_most_twice():
     assert max(members.values()) == 2 and len(members) == 6
 
 
+def test_packed_sequences_hold_the_token_ids(spark):
+    texts = [(1, "some words " * 9), (1, "some words " * 9), (None, "no id"), (4, None), (5, "a longer text, cut in pieces " * 20)]
+    content = tokens.vocabulary("word_bpe_49k.json")
+    packed = packing.pack_documents(spark.createDataFrame(texts, "doc_id long, text string"), content, capacity=50).collect()
+    sequences = collections.defaultdict(bytes)
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert len(sequences[r.sequence_id]) == 4 * r.offset and len(r.ids) == 4 * r.length
+        sequences[r.sequence_id] += bytes(r.ids)
+    assert max(map(len, sequences.values())) <= 200
+    ids = tokens.WordEncoder(content).encode([text for _, text in texts])
+    wanted = [(i, k // 200, (whole + b"\1\0\0\0")[k:k + 200]) for (i, _), whole in zip(texts, ids, strict=True)
+              for k in range(0, len(whole) + 4, 200)]
+    assert sorted(map(str, wanted)) == sorted(str((r.doc_id, r.piece, bytes(r.ids))) for r in packed)
+
+
 def test_word_by_word_encoding_equals_whole_texts():
     texts = ["It's  a  test.\n\n  New line ", "", "   ", "Größe 12,5 €\t<|endoftext|> ’s", "a" * 500, "　ideographic　space"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
