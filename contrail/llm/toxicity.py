@@ -65,48 +65,66 @@ def word_features(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 
 def chain_grid(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cell of each word in a grid of ``CHAIN_WORDS`` steps, and the lengths of its chains.
+    """Cell of each word in a grid of ``CHAIN_WORDS`` steps, and which chains continue the one before.
 
-    A document's words are cut into chains of consecutive words.
+    A document's words are laid out as chains of consecutive words.
     """
     if not len(rows):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, bool)
     first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
     within = np.arange(len(rows)) - np.repeat(first, np.diff(np.r_[first, len(rows)]))
-    chain = np.cumsum(within % CHAIN_WORDS == 0) - 1
-    lengths = np.bincount(chain)
-    return (within % CHAIN_WORDS) * len(lengths) + chain, lengths
+    begins = within % CHAIN_WORDS == 0
+    continues = within[begins] > 0
+    return (within % CHAIN_WORDS) * len(continues) + np.cumsum(begins) - 1, continues
 
 
-def marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each cell's probability of the toxic tag, and the expected number of each tag pair.
+def messages(odds: np.ndarray, rows: np.ndarray, enter: float, leave: float, stay: float) -> np.ndarray:
+    """For each word, the odds of the toxic tag given the words of its text up to it.
 
-    ``scores`` is steps x chains. With two tags, forward and backward messages
-    are one ratio each.
+    All chains take their steps at once. Those whose message from the chain
+    before turns out different are then repeated, until none changes.
+    """
+    cells, continues = chain_grid(rows)
+    grid = np.ones((CHAIN_WORDS, len(continues)))
+    grid.reshape(-1)[cells] = odds
+    found = np.empty_like(grid)
+    # Until more is known, the word before a chain counts as clean.
+    entering = np.where(continues, enter, 1.0)
+    chains = np.arange(len(continues))
+    while len(chains):
+        ahead = grid[:, chains]
+        ahead[0] *= entering[chains]
+        for t in range(1, CHAIN_WORDS):
+            ahead[t] *= (enter + stay * ahead[t - 1]) / (1 + leave * ahead[t - 1])
+        found[:, chains] = ahead
+        followed = np.r_[continues, False][chains + 1]
+        chains, last = chains[followed] + 1, ahead[-1, followed]
+        message = (enter + stay * last) / (1 + leave * last)
+        changed = np.abs(message - entering[chains]) > 1e-10 * message
+        chains = chains[changed]
+        entering[chains] = message[changed]
+    return found.reshape(-1)[cells]
+
+
+def marginals(scores: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's probability of the toxic tag, and the expected number of each tag pair.
+
+    ``rows`` tells the text of each word. With two tags, forward and backward
+    messages are one ratio each.
     """
     enter, leave, stay = np.exp(moves)
     odds = np.exp(np.clip(scores, -30, 30))
-    ahead, back = np.empty_like(odds), np.ones_like(odds)
-    ahead[0] = odds[0]
-    for t in range(1, len(odds)):
-        ahead[t] = odds[t] * (enter + stay * ahead[t - 1]) / (1 + leave * ahead[t - 1])
-    pairs = np.zeros(3)
-    for t in range(len(odds) - 2, -1, -1):
-        going = lengths > t + 1
-        later = odds[t + 1] * back[t + 1]
-        back[t] = np.where(going, (leave + stay * later) / (1 + enter * later), 1.0)
-        weights = np.stack([enter * later, leave * ahead[t], stay * ahead[t] * later])
-        pairs += (weights / (1 + weights.sum(0)))[:, going].sum(1)
-    return 1 - 1 / (1 + ahead * back), pairs
+    ahead = messages(odds, rows, enter, leave, stay)
+    # Read backwards, a text leaves the toxic tag where it entered it.
+    behind = messages(odds[::-1], rows[::-1], leave, enter, stay)[::-1]
+    joined = rows[1:] == rows[:-1]
+    before, after = ahead[:-1][joined], behind[1:][joined]
+    weights = np.stack([enter * after, leave * before, stay * before * after])
+    return 1 - 1 / (1 + ahead * behind / odds), (weights / (1 + weights.sum(0))).sum(1)
 
 
 def word_probabilities(model: ToxicityModel, words: Words) -> np.ndarray:
-    cells, lengths = chain_grid(words.rows)
-    if not len(cells):
-        return np.zeros(0)
-    scores = np.zeros((CHAIN_WORDS, len(lengths)))
-    scores.reshape(-1)[cells] = model.weights[words.features].sum(1) + model.bias
-    return marginals(scores, lengths, model.moves)[0].reshape(-1)[cells]
+    return marginals(model.weights[words.features].sum(1) + model.bias, words.rows, model.moves)[0]
 
 
 def evidence(rows: np.ndarray, probability: np.ndarray, n: int) -> np.ndarray:
@@ -154,21 +172,15 @@ def fit_toxicity(texts, toxic: np.ndarray, rounds: int = 30) -> ToxicityModel:
     chosen = np.isin(words.rows, clean) | (toxic[words.rows] == 1)
     part = Words(words.rows[chosen], words.starts[chosen], words.ends[chosen], words.features[chosen])
     wanted = tags[chosen].astype(float)
-    cells, lengths = chain_grid(part.rows)
-    grid = np.zeros((CHAIN_WORDS, len(lengths)))
-    grid.reshape(-1)[cells] = wanted
-    ongoing = np.arange(1, CHAIN_WORDS)[:, None] < lengths
-    before, after = grid[:-1], grid[1:]
-    seen_pairs = np.array([((1 - before) * after * ongoing).sum(), (before * (1 - after) * ongoing).sum(),
-                           (before * after).sum()])
+    joined = part.rows[1:] == part.rows[:-1]
+    before, after = wanted[:-1][joined], wanted[1:][joined]
+    seen_pairs = np.array([((1 - before) * after).sum(), (before * (1 - after)).sum(), (before * after).sum()])
     flat = part.features.reshape(-1)
     steps = np.full(1 << FEATURE_BITS, 1.0)
     move_steps, bias_step = np.ones(3), 1.0
-    scores = np.zeros_like(grid)
     for _ in range(rounds):
-        scores.reshape(-1)[cells] = model.weights[part.features].sum(1) + model.bias
-        found, pairs = marginals(scores, lengths, model.moves)
-        error = wanted - found.reshape(-1)[cells]
+        found, pairs = marginals(model.weights[part.features].sum(1) + model.bias, part.rows, model.moves)
+        error = wanted - found
         slope = np.bincount(flat, np.repeat(error, part.features.shape[1]), minlength=len(steps))
         slope -= 0.01 * model.weights
         steps += slope * slope

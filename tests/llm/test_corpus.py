@@ -184,7 +184,8 @@ def test_marginals_equal_those_by_enumeration():
     rng = np.random.default_rng(1)
     scores, moves = rng.normal(size=(5, 2)), rng.normal(size=3)
     lengths = np.array([5, 3])
-    found, _ = toxicity.marginals(scores, lengths, moves)
+    rows = np.repeat([0, 1], lengths)
+    found, _ = toxicity.marginals(np.concatenate([scores[:n, chain] for chain, n in enumerate(lengths)]), rows, moves)
     pair = np.array([[0, moves[0]], [moves[1], moves[2]]])
     for chain, n in enumerate(lengths):
         total, on = 0.0, np.zeros(n)
@@ -192,7 +193,30 @@ def test_marginals_equal_those_by_enumeration():
             tags = [code >> t & 1 for t in range(n)]
             weight = np.exp(sum(scores[t, chain] * tags[t] for t in range(n)) + sum(pair[a, b] for a, b in zip(tags, tags[1:], strict=False)))
             total, on = total + weight, on + weight * np.array(tags)
-        assert found[:n, chain] == pytest.approx(on / total)
+        assert found[rows == chain] == pytest.approx(on / total)
+
+
+def test_marginals_run_over_the_whole_text():
+    rng = np.random.default_rng(2)
+    lengths = np.array([1, 64, 65, 300, 128, 7])
+    rows, moves = np.repeat(np.arange(6), lengths), np.array([-3.0, -2.0, 4.0])
+    scores = rng.normal(size=len(rows)) * 2
+    found, pairs = toxicity.marginals(scores, rows, moves)
+    step = np.exp([[0, moves[0]], [moves[1], moves[2]]])
+    total = np.zeros((2, 2))
+    for row in range(6):
+        own = np.exp(np.stack([0 * scores, scores], 1))[rows == row]
+        ahead, back = own.copy(), np.ones_like(own)
+        for t in range(1, len(own)):
+            ahead[t] *= ahead[t - 1] @ step
+            ahead[t] /= ahead[t].sum()
+        for t in range(len(own) - 2, -1, -1):
+            back[t] = step @ (own[t + 1] * back[t + 1])
+            back[t] /= back[t].sum()
+            both = ahead[t][:, None] * step * (own[t + 1] * back[t + 1])
+            total += both / both.sum()
+        assert found[rows == row] == pytest.approx((ahead * back)[:, 1] / (ahead * back).sum(1))
+    assert pairs == pytest.approx([total[0, 1], total[1, 0], total[1, 1]])
 
 
 def test_texts_without_both_labels_give_a_model_that_rejects_nothing():
