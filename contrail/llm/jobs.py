@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import chat, embedding_dedup, exact_dedup, jaccard_join, mixing, packing, token_files, toxicity, warc
+from contrail.llm import (chat, collocations, embedding_dedup, exact_dedup, jaccard_join, line_dedup, mixing, packing,
+                          token_files, toxicity, warc)
 from contrail.llm.repeated_text import find_repeated_text
 from contrail.llm.tokens import vocabulary
 from contrail.llm.work import stage
@@ -84,3 +85,14 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         "kept_sha256")
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the lines that many documents share."""
+    return line_dedup.drop_shared_lines(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
