@@ -15,11 +15,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.slices import rows_batch
-from contrail.llm.textwords import TextHashes, find_words, mix, text_blocks
+from contrail.llm.textwords import LOWER, TextHashes, find_words, mix, text_blocks
 from contrail.llm.work import stage
 
 LONGEST = 5
@@ -27,8 +28,12 @@ LONGEST = 5
 FILTER_BITS = 28
 # Sequences that a task gathers before it sends their counts, and bytes of text that make up one slice.
 SENT_AT_ONCE, TEXT_A_SLICE = 1 << 22, 1 << 25
+# Phrases whose counts a task holds, at most.
+PHRASES_AT_ONCE = 1 << 20
 BLOCK_BYTES = 1 << 22
 SUMMARY = "slice int, mass long, once binary, often binary, counts binary"
+DEALT = ["lang", "phrase", "size", "n"]
+COUNTED = ["lang", "phrase", "size", "mark", "n"]
 BETWEEN_WORDS, BETWEEN_PIECES = np.zeros(256, bool), np.zeros(256, bool)
 BETWEEN_PIECES[[10, 11, 12, 13, *b".,;:!?"]] = True
 BETWEEN_WORDS[[9, 32]] = True
@@ -58,7 +63,7 @@ class MisraGries:
 
 
 def sequences(texts: pa.Array, langs: pa.Array) -> Iterator[tuple]:
-    """Per block of texts: ``data, offsets, starts, ends, rows, hashes, follows``.
+    """Per block of texts: ``data, first_row, starts, ends, rows, hashes, follows``.
 
     ``hashes`` are of single words in their language; ``follows`` tells that a
     word stands in the same piece as the one before.
@@ -173,33 +178,77 @@ def frequent_filter(texts: DataFrame, sizes: range, least: int, bits: int, known
     return found
 
 
-def _count_exactly(pairs, triples):
-    """Task body: the sequences that pass both filters, with their words and counts; and all words per language."""
+def _add_up(tables: list[pa.Table]) -> pa.Table:
+    """Counts of equal phrases added."""
+    summed = pa.concat_tables(tables).group_by(["lang", "phrase", "size", "mark"]).aggregate([("n", "sum")])
+    return summed.rename_columns(["lang", "phrase", "size", "mark", "n"])
+
+
+def _phrases(langs: pa.Array, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, hashes: np.ndarray,
+             found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Counts of the sequences ``found`` (first words and hashes, by size) in a block, with their words."""
+    raw = LOWER.astype(np.uint8)[data].tobytes()
+    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    words = pa.array([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)], pa.binary()).cast(pa.string())
+    names = langs.dictionary_encode()
+    total = np.bincount(names.indices.to_numpy(zero_copy_only=False)[rows], minlength=len(names.dictionary))
+    tables = [pa.table([names.dictionary, pa.array([""] * len(total)), pa.array(np.zeros(len(total), np.int32)),
+                        pa.array(np.zeros(len(total), np.uint64)), pa.array(total)], COUNTED)]
+    for size, (at, marks) in enumerate(found, 1):
+        marks, one, n = np.unique(marks, return_index=True, return_counts=True)
+        text = pc.binary_join_element_wise(*(words.take(pa.array(which[at[one] + k])) for k in range(size)), " ")
+        tables.append(pa.table([langs.take(pa.array(rows[at[one]])), text, pa.array(np.full(len(one), size, np.int32)),
+                                pa.array(marks), pa.array(n)], COUNTED))
+    return pa.concat_tables(tables)
+
+
+def _count_exactly(pairs, triples, bits: int):
+    """Task body: the sequences that pass both filters, counted and dealt to slices; and all words of each language."""
+    def send(counted: pa.Table) -> Iterator:
+        counted = counted.sort_by("mark").combine_chunks()
+        slices = (counted["mark"].to_numpy() >> np.uint64(64 - bits)).astype(np.int32)
+        cuts = np.flatnonzero(np.r_[True, slices[1:] != slices[:-1]])
+        offsets = pa.array(np.r_[cuts, len(slices)].astype(np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, counted[name].combine_chunks()) for name in DEALT]
+        yield pa.RecordBatch.from_arrays([pa.array(slices[cuts]), *lists], names=["slice", *DEALT])
+
     def count(batches: Iterable) -> Iterator:
+        held: list[pa.Table] = []
         for batch in batches:
-            langs = batch.column(1)
-            for data, row, starts, ends, rows, hashes, follows in sequences(batch.column(0), langs):
+            for data, row, starts, ends, rows, hashes, follows in sequences(batch.column(0), batch.column(1)):
+                if not len(hashes):
+                    continue
                 open_ = _open_pairs(pairs.value, hashes, follows)
-                names = langs[row:].to_pylist()
-                raw = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8).tobytes()
-                found: list[tuple] = []
-                for name in set(names[r] for r in np.unique(rows).tolist()):
-                    mine = np.array([n == name for n in names])
-                    found.append((name, None, 0, int(mine[rows].sum())))
+                found = []
                 for size in range(1, LONGEST + 1):
-                    at, total = longer(hashes, follows, size, open_)
-                    good = passes((pairs if size < 3 else triples).value, total)
-                    _, first, number = np.unique(total[good], return_index=True, return_counts=True)
-                    at = at[good][first]
-                    spans = np.stack([np.stack([starts[at + k], ends[at + k]], 1) for k in range(size)], 1).tolist()
-                    found += [(names[r], b" ".join([raw[a:b] for a, b in words]).decode("utf-8", "replace"), size, n)
-                              for r, words, n in zip(rows[at].tolist(), spans, number.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x[i] for x in found], kind) for i, kind in
-                     enumerate((pa.string(), pa.string(), pa.int32(), pa.int64()))], names=["lang", "phrase", "size", "n"])
+                    at, marks = longer(hashes, follows, size, open_)
+                    good = passes((pairs if size < 3 else triples).value, marks)
+                    found.append((at[good], marks[good]))
+                held.append(_phrases(batch.column(1)[row:], data, starts, ends, rows, hashes, found))
+                if sum(map(len, held)) > PHRASES_AT_ONCE:
+                    held = [_add_up(held)]
+                    if len(held[0]) > PHRASES_AT_ONCE // 2:
+                        yield from send(held.pop())
+        if held:
+            yield from send(_add_up(held))
     return count
 
 
+def _frequent(least: int):
+    """Add up a slice's counts; phrases that occur ``least`` times or more stay."""
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for batch in batches:
+            columns = [batch.column(name).flatten() for name in DEALT]
+            held.append(pa.table([*columns[:3], pa.array(np.zeros(len(columns[0]), np.uint64)), columns[3]], COUNTED))
+            if sum(map(len, held)) > PHRASES_AT_ONCE:
+                held = [_add_up(held)]
+        counted = _add_up(held)
+        kept = pc.or_(pc.equal(counted["size"], 0), pc.greater_equal(counted["n"], least))
+        yield from counted.filter(kept).select(DEALT).to_batches()
+    return frequent
+
+
 def count_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """``lang, phrase, size, n``: all sequences of up to five words that occur ``least`` times or more.
 
@@ -211,8 +260,9 @@ def count_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_col:
     share = docs.sparkSession.sparkContext.broadcast
     pairs = share(frequent_filter(texts, range(1, 3), least, bits))
     triples = share(frequent_filter(texts, range(3, LONGEST + 1), least, bits, pairs))
-    counted = texts.mapInArrow(_count_exactly(pairs, triples), "lang string, phrase string, size int, n long")
-    return (counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("size") == 0) | (F.col("n") >= least)))
+    counted = texts.mapInArrow(_count_exactly(pairs, triples, bits), "slice int, lang array<string>, phrase array<string>, "
+                               "size array<int>, n array<long>")
+    return counted.groupBy("slice").applyInArrow(_frequent(least), "lang string, phrase string, size int, n long")
 
 
 def score_phrases(counts: DataFrame) -> DataFrame:
