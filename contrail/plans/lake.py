@@ -66,6 +66,11 @@ class Lake:
     def bronze(self) -> str:
         return self.path("bronze", "bronze_flights_raw")
 
+    @property
+    def quarantine(self) -> str:
+        """Values that did not fit their column, by file."""
+        return self.path("bronze", "quarantined_values")
+
     @property
     def silver(self) -> str:
         """Folder of both Silver tables, each a partition of its own."""

@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.operators.acquisition import list_landing
 from contrail.operators.quality import Rule, score_rows
 from contrail.plans import gold_tables
 from contrail.plans.lake import MONTH, VERSION, Lake, append_rows, current_silver, exists, is_current, \
     read_partitioned, stored_versions
-from contrail.sources.landing import detect_overwrites
+from contrail.sources.layouts import RESCUED, read_layouts
 from contrail.streaming import bronze as bronze_stream
 from contrail.streaming import silver as silver_stream
 from contrail.streaming.event_log import EventLog
@@ -60,7 +59,7 @@ def read_current_bronze(spark: SparkSession, lake: Lake, landing: T.StructType)
 
 def silver_schema(landing: T.StructType) -> T.StructType:
     fields = [T.StructField(f.name.lower(), f.dataType) for f in bronze_stream.bronze_schema(landing).fields
-              if f.name != "batch"]
+              if f.name not in ("batch", RESCUED)]
     return T.StructType(fields + [T.StructField("rejection_reason", T.StringType()),
                                   T.StructField("batch", T.StringType())])
 
@@ -86,25 +85,22 @@ def read_scored(spark: SparkSession, lake: Lake, landing: T.StructType) -> DataF
 
 def refresh_bronze(spark: SparkSession, landing_root: str, lake: Lake, events: EventLog | None,
                    max_files_per_trigger: int | None = None) -> tuple[T.StructType, list[dict], list[str]]:
-    """Stream new files into Bronze, then reload files replaced in place.
+    """Stream new files into Bronze, then load those that were replaced in place or held back.
 
-    New files' headers are compared with the stored schema first; a change
-    stops the run before anything is written. A tree that does not exist yet
-    has no new files.
+    Files with a header not approved are held back and named in an error once
+    all others are loaded; see :func:`contrail.sources.layouts.approve_layout`.
+    A tree that does not exist yet has no new files.
     """
     known_schema = bronze_stream.stored_landing_schema(spark, lake.landing_schema)
     if known_schema is not None and not exists(spark, landing_root):
         return known_schema, [], []
     schema = bronze_stream.infer_landing_schema(spark, landing_root, lake.landing_schema)
-    listing = list_landing(spark, landing_root).where(F.col("path").endswith(".csv"))
-    known = stored_versions(spark, lake, "bronze").select(F.col("source_file").alias("path")).distinct()
-    new_files = listing.join(known, "path", "left_anti")
-    bronze_stream.stop_on_header_drift(bronze_stream.check_headers(new_files, schema))
-    batches = bronze_stream.run_bronze_stream(spark, landing_root, lake, schema, events, max_files_per_trigger)
-    stored = stored_versions(spark, lake, "bronze")
-    replaced = [r.path for r in detect_overwrites(list_landing(spark, landing_root), stored).collect()]
-    if replaced:
-        batches.append(bronze_stream.reload_files(spark, replaced, lake, schema, _stamp("r"), events))
+    batches = bronze_stream.run_bronze_stream(spark, landing_root, lake, events, max_files_per_trigger)
+    replaced: list[str] = []
+    for paths, counts in bronze_stream.load_waiting_files(spark, landing_root, lake, _stamp("r"), events):
+        replaced += paths
+        batches.append(counts)
+    bronze_stream.stop_on_unknown_layout(spark, landing_root, lake, read_layouts(spark, lake.landing_schema))
     return schema, batches, replaced
 
 

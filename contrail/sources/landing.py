@@ -31,20 +31,30 @@ def detect_overwrites(listing: DataFrame, ingested: DataFrame,
             .select("path", "listed_time", "last_read_time"))
 
 
+def header_names(header: Column) -> Column:
+    """Column names of a CSV header line; quotes and outer spaces do not count."""
+    return F.transform(F.split(header, ","), lambda name: F.btrim(F.btrim(name), F.lit('"')))
+
+
 def header_changes(stored: list[str], header: Column) -> Column:
     """Differences between the stored column names and a CSV header line; empty when identical.
 
-    Reports removed and added columns, and a reorder of the same set. Quotes
-    and outer spaces of a name do not count; a NULL header is unreadable.
+    Reports removed and added columns, and a reorder of the same set; where both
+    happen, each column that stands elsewhere among the common ones is named. A
+    NULL header is unreadable.
     """
     expected = F.array(*[F.lit(c) for c in stored])
-    current = F.transform(F.split(header, ","), lambda name: F.btrim(F.btrim(name), F.lit('"')))
+    current = header_names(header)
     removed, added = F.array_except(expected, current), F.array_except(current, expected)
-    reordered = (F.size(removed) == 0) & (F.size(added) == 0) & (current != expected)
+    same_set = (F.size(removed) == 0) & (F.size(added) == 0)
+    reordered = same_set & (current != expected)
+    common, now = F.array_intersect(expected, current), F.array_intersect(current, expected)
+    moved = F.filter(common, lambda name: F.array_position(common, name) != F.array_position(now, name))
     return F.when(header.isNull(), F.array(F.lit("unreadable header"))).otherwise(F.concat(
         F.transform(removed, lambda name: F.concat(F.lit("removed column "), name)),
         F.transform(added, lambda name: F.concat(F.lit("added column "), name)),
-        F.when(reordered, F.array(F.lit("columns reordered"))).otherwise(F.array().cast("array<string>"))))
+        F.when(~same_set, F.transform(moved, lambda name: F.concat(F.lit("moved column "), name)))
+        .when(reordered, F.array(F.lit("columns reordered"))).otherwise(F.array().cast("array<string>"))))
 
 
 def _as_uri(path: str) -> str:

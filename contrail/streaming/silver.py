@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from contrail.operators.quality import Rule, score_rows
 from contrail.plans.lake import CLEAN_TABLE, LAYER_PARTITIONS, REJECTED_TABLE, SILVER_TABLE, Lake, \
     record_batch, write_partitions
+from contrail.sources.layouts import RESCUED
 from contrail.streaming.event_log import EventLog
 
 CLEAN_FLOW = f"main.silver.{CLEAN_TABLE}"
@@ -31,7 +32,7 @@ def write_silver_batch(bronze_rows: DataFrame, rules: list[Rule], lake: Lake, ba
     Returns the clean and rejected row counts.
     """
     spark = bronze_rows.sparkSession
-    scored = score_rows(bronze_rows.drop("batch"), rules).withColumn("batch", F.lit(batch_id))
+    scored = score_rows(bronze_rows.drop("batch", RESCUED), rules).withColumn("batch", F.lit(batch_id))
     table = F.when(F.col("rejection_reason").isNull(), CLEAN_TABLE).otherwise(REJECTED_TABLE)
     write_partitions(scored.withColumn(SILVER_TABLE, table), lake.silver, [SILVER_TABLE, *LAYER_PARTITIONS])
     clean = record_batch(spark, lake, "clean", batch_id, scored.schema)
