@@ -9,14 +9,15 @@ so under a fresh folder below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import ingest_month, ingest_year
 from contrail.operators import acquisition as acq
-from contrail.operators import audits, checks, gold, percentiles, quality, versions
+from contrail.operators import audits, change_points, checks, corrections, forecast, gold, percentiles, propagation, quality, \
+    versions
 from contrail.operators import bronze as bronze_ops
 from contrail.plans import acquisition as acquisition_runs
 from contrail.plans import flight_table, gold_tables, monthly, refresh, report
@@ -34,6 +35,10 @@ DEFAULT_AS_OF = date(2025, 10, 16)
 # Reporting date of the monthly refresh, and the range of the reprocess run.
 REFRESH_AS_OF = date(2026, 2, 16)
 REPROCESS_RANGE = ("2024-12", "2025-09")
+# Day whose published scorecard is compared with today's.
+RESTATED_SINCE = datetime(2025, 7, 1, tzinfo=timezone.utc)
+# Last ingest month that forecasts learn from.
+LEARN_UP_TO = "2025-05"
 # First month of a reprocess request unless one is given.
 DEFAULT_REPROCESS_START = "2024-11"
 
@@ -193,6 +198,17 @@ def version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.version_comparison(Inputs(spark, tables_dir).scored_bronze())
 
 
+def correction_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight that a corrected delivery added, withdrew or changed."""
+    return corrections.correction_changes(quality.lowercase_columns(Inputs(spark, tables_dir).bronze()))
+
+
+def rejection_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days with a steady violation rate, per rule."""
+    inputs = Inputs(spark, tables_dir)
+    return change_points.rejection_change_points(inputs.silver(), inputs.rules())
+
+
 # ---------------------------------------------------------------- Gold
 
 def airline_monthly_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,6 +251,33 @@ def route_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return percentiles.route_delay_percentiles(Inputs(spark, tables_dir).clean())
 
 
+def scorecard_restatements(spark: SparkSession, tables_dir: str, as_of: datetime = RESTATED_SINCE) -> DataFrame:
+    """The carrier scorecard as it stood at ``as_of``, beside today's."""
+    inputs = Inputs(spark, tables_dir)
+    known = versions.keep_latest_batch(inputs.bronze().where(F.col("file_modified") <= F.lit(as_of)))
+    then = gold.airline_monthly_kpi(quality.clean_rows(quality.score_rows(known, inputs.rules())))
+    return corrections.restatements(then, inputs.kpi(), ["total_flights", "on_time_pct", "avg_arr_delay_min"])
+
+
+def delay_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return propagation.delay_chains(Inputs(spark, tables_dir).clean())
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return propagation.missed_connections(Inputs(spark, tables_dir).clean())
+
+
+def arrival_delay_forecast(spark: SparkSession, tables_dir: str, learn_up_to: str = LEARN_UP_TO) -> DataFrame:
+    """Learn from ingest months up to ``learn_up_to``, store the model, and forecast every later flight with it."""
+    flights = propagation.operated(Inputs(spark, tables_dir).clean()).where("arrdelay is not null")
+    past = F.concat_ws("-", "ingest_year", "ingest_month") <= learn_up_to
+    path = f"{new_work_dir(spark, 'models')}/arrival_delay"
+    forecast.learn_arrival_delay(flights.where(past)).save(path)
+    return forecast.forecast_arrival_delay(flights.where(~past), forecast.PipelineModel.load(path)).select(
+        "year", "month", "dayofmonth", "reporting_airline", "flight_number_reporting_airline", "origin", "dest", "crsdeptime",
+        "depdelay", "arrdelay", "forecast_arr_delay")
+
+
 # ---------------------------------------------------------------- audits
 
 def month_axis_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,8 +138,11 @@ def _duckdb_clean_rows() -> str:
 clean AS (SELECT * FROM latest WHERE NOT coalesce({any_rule}, FALSE))"""
 
 
+# Clean rows in DuckDB SQL; it ends with an open WITH list.
+CLEAN_ROWS_DUCKDB_SQL = _duckdb_clean_rows()
+
 # cancellation_analysis in DuckDB SQL, an independent statement for the tests.
-CANCELLATION_ANALYSIS_SQL = _duckdb_clean_rows() + """,
+CANCELLATION_ANALYSIS_SQL = CLEAN_ROWS_DUCKDB_SQL + """,
 by_code AS (
   SELECT CAST(year AS INT) AS year, CAST(month AS INT) AS month, reporting_airline AS reporting_airline,
          cancellationcode AS cancellation_code, count(*) AS flights,

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from contrail import jobs
-from contrail.operators import acquisition, checks, gold, versions
+from contrail.operators import acquisition, checks, corrections, gold, propagation, versions
 
 TABLES = ["fetch_attempts", "ingestion_events", "run_summary", "landed_flights"]
 CASES = [
@@ -19,9 +19,19 @@ CASES = [
     ("month_axis_mismatch", versions.MONTH_AXIS_MISMATCH_SQL, ["month"]),
     ("cancellation_analysis", gold.CANCELLATION_ANALYSIS_SQL,
      ["year", "month", "reporting_airline", "cancellation_code"]),
+    ("delay_chains", propagation.DELAY_CHAINS_SQL, propagation.LEG),
+    ("missed_connections", propagation.MISSED_CONNECTIONS_SQL, ["year", "month", "airport"]),
 ]
 
 
+def duckdb_rows(tables, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
+    return con.execute(sql).df()
+
+
 def normalize(df, keys):
     out = df.copy()
     for col in out.columns:
@@ -30,7 +40,8 @@ def normalize(df, keys):
             if getattr(series.dt, "tz", None) is not None:
                 series = series.dt.tz_convert("UTC").dt.tz_localize(None)
             out[col] = series.astype("datetime64[us]")
-        elif out[col].dtype == object:
+        elif out[col].dtype == object or pd.api.types.is_bool_dtype(out[col].dtype):
+            out[col] = out[col].astype(object)
             present = out[col].dropna()
             if len(present) and isinstance(present.iloc[0], datetime.date):
                 out[col] = pd.to_datetime(out[col]).astype("datetime64[us]")
@@ -42,11 +53,17 @@ def normalize(df, keys):
 @pytest.mark.parametrize("name, sql, keys", CASES)
 def test_job_matches_duckdb(spark, data_root, name, sql, keys):
     tables = os.path.join(data_root, "sf0.01")
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
-    expected = normalize(con.execute(sql).df(), keys)
+    expected = normalize(duckdb_rows(tables, sql), keys)
     got = normalize(getattr(jobs, name)(spark, tables).toPandas(), keys)
     assert list(got.columns) == list(expected.columns)
     pd.testing.assert_frame_equal(got, expected, check_dtype=False)
+
+
+def test_correction_changes_match_duckdb_counts(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    keys = ["ingest_year", "ingest_month", "reporting_airline"]
+    kinds = ["changed", "added", "withdrawn"]
+    expected = normalize(duckdb_rows(tables, corrections.CORRECTION_COUNTS_SQL), keys)
+    got = jobs.correction_changes(spark, tables).groupBy(*keys).pivot("change", kinds).count().na.fill(0, kinds).toPandas()
+    pd.testing.assert_frame_equal(normalize(got, keys), expected, check_dtype=False)
+    assert expected["changed"].sum() > 0
