@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.graph import connected_components
-from contrail.llm.slices import TOKEN_BITS, count_shared, deal_slices, gather_slice, per_slice, rows_batch, slice_bits
+from contrail.llm.slices import (BY_TEXT, TOKEN_BITS, add_found, count_shared, deal_slices, gather_slice, per_slice,
+                                 rows_batch, slice_bits)
 from contrail.llm.textwords import SPACES, TextHashes, find_words, mix, text_blocks
 from contrail.llm.work import free_name, stage
 
@@ -329,8 +330,8 @@ def join_near_copies(docs: DataFrame, words: int = 5, id_col: str = "doc_id", te
     measured = stage(named.mapInArrow(_measure(words, bits), MEASURED), "measured")
     each = measured.where("slice is null").select("doc_id", "key", "size", "checked")
     shared = (measured.where("slice is not null").select("slice", "keys", "counts", "tokens")
-              .groupBy("slice").applyInArrow(per_slice(count_shared, "key long, shared int"), "key long, shared int")
-              .groupBy("key").agg(F.sum("shared").alias("shared")))
+              .groupBy("slice").applyInArrow(per_slice(count_shared(bits), BY_TEXT), BY_TEXT)
+              .groupBy("part").applyInArrow(per_slice(add_found, "key long, shared long"), "key long, shared long"))
     distinct = each.where("size > 0").groupBy("key").agg(F.first("size").alias("size"), F.first("checked").alias("checked"),
                                                         F.min("doc_id").alias("doc_id"))
     allowed = F.floor(F.col("size") * (LIMIT_DENOMINATOR - LIMIT_NUMERATOR) / LIMIT_DENOMINATOR)

@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.tokens import WordEncoder
+from contrail.llm.tokens import word_encoder
 from contrail.llm.work import free_name, stage
 
 # Pieces of one length are ranked in so many parts, so a common length is no single task.
@@ -107,7 +107,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     def cut(batches: Iterable) -> Iterator:
         import pyarrow as pa
 
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)

@@ -24,7 +24,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.slices import TOKEN_BITS, deal_slices, gather_slice, per_slice, rows_batch, slice_bits
+from contrail.llm.slices import (BY_TEXT, TOKEN_BITS, deal_by_text, deal_slices, gather_slice, join_found, per_slice,
+                                 rows_batch, slice_bits)
 from contrail.llm.textwords import TextHashes, mix, text_blocks
 from contrail.llm.work import stage
 
@@ -109,22 +110,21 @@ def _send_tokens(bits: int):
     return send
 
 
-def _find_repeated(batches: Iterable) -> Iterator:
-    """Per text, the tokens of this slice that occur more than once."""
-    batches = list(batches)
-    number = int(batches[0].column("slice")[0].as_py())
-    keys, owners, tokens = gather_slice(batches)
-    ordered = np.sort(tokens)
-    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(repeated):
-        return
-    found = np.flatnonzero(repeated[np.minimum(np.searchsorted(repeated, tokens), len(repeated) - 1)] == tokens)
-    found = found[np.argsort(owners[found], kind="stable")]
-    own = owners[found]
-    cuts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-    full = (np.uint64(number) << np.uint64(32)) | tokens[found].astype(np.uint64)
-    yield rows_batch([(int(keys[own[a]]), full[a:b].astype("<u8").tobytes())
-                      for a, b in zip(cuts, np.r_[cuts[1:], len(own)], strict=True)], "key long, repeated binary")
+def _find_repeated(bits: int):
+    """Task body: per text, the tokens of this slice that occur more than once."""
+    def find(batches: Iterable) -> Iterator:
+        batches = list(batches)
+        number = int(batches[0].column("slice")[0].as_py())
+        keys, owners, tokens = gather_slice(batches)
+        ordered = np.sort(tokens)
+        repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        if not len(repeated):
+            return
+        found = np.flatnonzero(repeated[np.minimum(np.searchsorted(repeated, tokens), len(repeated) - 1)] == tokens)
+        found = found[np.argsort(owners[found], kind="stable")]
+        own, sizes = np.unique(owners[found], return_counts=True)
+        yield deal_by_text(keys[own], sizes, (np.uint64(number) << np.uint64(32)) | tokens[found].astype(np.uint64), bits)
+    return find
 
 
 AROUND = ("key long, order long, slice int, token long, place int, first int, last int, around binary, "
@@ -347,8 +347,9 @@ def find_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                      ).select("key", F.col("f.doc_id").alias("first_id"))
     repeated = (named.where(F.octet_length("text") >= LENGTH).select("key", "text")
                 .mapInArrow(_send_tokens(bits), "slice int, keys binary, counts binary, tokens binary")
-                .groupBy("slice").applyInArrow(per_slice(_find_repeated, "key long, repeated binary"), "key long, repeated binary")
-                .groupBy("key").agg(F.collect_list("repeated").alias("repeated")))
+                .groupBy("slice").applyInArrow(per_slice(_find_repeated(bits), BY_TEXT), BY_TEXT)
+                .groupBy("part").applyInArrow(per_slice(join_found, "key long, found binary"), "key long, found binary")
+                .select("key", F.array("found").alias("repeated")))
     texts = stage(named.join(repeated.join(firsts, "key"), "key").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
                   .select("key", "first_id", "text", "repeated"), "repeating")
     around = stage(texts.mapInArrow(_surroundings(bits), AROUND), "surroundings")

@@ -74,14 +74,61 @@ def gather_slice(batches: Iterable) -> tuple[np.ndarray, ...]:
     return distinct, np.repeat(owners, counts)[np.repeat(taken, counts)], tokens[np.repeat(taken, counts)]
 
 
-def count_shared(batches: Iterable) -> Iterator:
-    """Per set, the number of its tokens in this slice that another set has too."""
-    keys, owners, tokens = gather_slice(batches)
-    ordered = np.sort(tokens)
-    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    at = np.minimum(np.searchsorted(repeated, tokens), max(0, len(repeated) - 1))
-    shared = repeated[at] == tokens if len(repeated) else np.zeros(len(tokens), bool)
-    number = np.bincount(owners[shared], minlength=len(keys))
-    found = np.flatnonzero(number)
-    if len(found):
-        yield rows_batch(list(zip(keys[found].tolist(), number[found].tolist(), strict=True)), "key long, shared int")
+BY_TEXT = "part int, keys binary, sizes binary, found binary"
+
+
+def deal_by_text(keys: np.ndarray, sizes: np.ndarray, found: np.ndarray, bits: int):
+    """What a slice found for each text, packed by parts of the texts' keys.
+
+    A text has something to find in most slices, so a row for each would grow
+    with the number of slices as well as with the texts.
+    """
+    part = (keys.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    ends = np.cumsum(sizes)
+    starts, sized = (ends - sizes)[order], sizes[order]
+    moved = np.repeat(starts - (np.cumsum(sized) - sized), sized) + np.arange(len(found))
+    keys, part, found, ends = keys[order], part[order], found[moved], np.r_[0, np.cumsum(sized)]
+    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.zeros(0, int)
+    return rows_batch([(int(part[a]), keys[a:b].astype("<i8").tobytes(), sized[a:b].astype("<i4").tobytes(),
+                        found[ends[a]:ends[b]].astype("<u8").tobytes()) for a, b in zip(cuts, np.r_[cuts[1:], len(part)].astype(int), strict=True)]
+                      if len(cuts) else [], BY_TEXT)
+
+
+def _gather_texts(batches: Iterable) -> tuple[np.ndarray, ...]:
+    """``keys, begins, found`` of a part: what all slices found, text after text."""
+    columns = [np.concatenate([np.frombuffer(x, kind) for batch in batches for x in batch.column(name).to_pylist()])
+               for name, kind in (("keys", "<i8"), ("sizes", "<i4"), ("found", "<u8"))]
+    owners = np.repeat(columns[0], columns[1])
+    order = np.argsort(owners, kind="stable")
+    owners = owners[order]
+    begins = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
+    return owners[begins], begins, columns[2][order]
+
+
+def join_found(batches: Iterable) -> Iterator:
+    """One row per text with all that was found for it."""
+    keys, begins, found = _gather_texts(list(batches))
+    yield rows_batch([(key, found[a:b].tobytes()) for key, a, b in
+                      zip(keys.tolist(), begins, np.r_[begins[1:], len(found)], strict=True)], "key long, found binary")
+
+
+def add_found(batches: Iterable) -> Iterator:
+    """One row per text with the sum of the numbers found for it."""
+    keys, begins, found = _gather_texts(list(batches))
+    yield rows_batch(list(zip(keys.tolist(), np.add.reduceat(found, begins).tolist(), strict=True)), "key long, shared long")
+
+
+def count_shared(bits: int):
+    """Task body: per set, the number of its tokens in this slice that another set has too."""
+    def count(batches: Iterable) -> Iterator:
+        keys, owners, tokens = gather_slice(batches)
+        ordered = np.sort(tokens)
+        repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        at = np.minimum(np.searchsorted(repeated, tokens), max(0, len(repeated) - 1))
+        shared = repeated[at] == tokens if len(repeated) else np.zeros(len(tokens), bool)
+        number = np.bincount(owners[shared], minlength=len(keys))
+        found = np.flatnonzero(number)
+        if len(found):
+            yield deal_by_text(keys[found], np.ones(len(found), np.int64), number[found].astype(np.uint64), bits)
+    return count

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm import range_coder
-from contrail.llm.tokens import WordEncoder
+from contrail.llm.tokens import word_encoder
 from contrail.llm.work import create_folder, open_filesystem, stage
 
 MAGIC = b"TOKENID1"
@@ -133,7 +133,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                 continue
             if writer is None:
                 filesystem, inner = open_filesystem(path)
-                writer, encoder = TokenFileWriter(filesystem.open_output_stream(inner)), WordEncoder(tokenizer)
+                writer, encoder = TokenFileWriter(filesystem.open_output_stream(inner)), word_encoder(tokenizer)
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()),

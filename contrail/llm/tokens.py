@@ -11,8 +11,9 @@ from collections.abc import Iterable
 # joins a word to the space behind it, so such pieces can be encoded one by one.
 PIECE = re.compile(r"\s*\S+|\s+$")
 PROBE = "It's  a test,\n\n 3 words \t and ÉTÉ x 　 end. "
-# Words remembered by one Python worker, about 200 bytes each.
-REMEMBERED = 400_000
+# Words remembered by one Python worker, about 200 bytes each: those used lately, and as many used before them.
+REMEMBERED = 300_000
+_ENCODERS: dict[str, WordEncoder] = {}
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -24,6 +25,14 @@ def vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def word_encoder(content: str) -> WordEncoder:
+    """The encoder of a tokenizer file that this Python process already has; tasks share the words it knows."""
+    if content not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[content] = WordEncoder(content)
+    return _ENCODERS[content]
+
+
 class WordEncoder:
     """Encodes texts and remembers the ids of the words seen."""
 
@@ -34,6 +43,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.by_word = self._direct([PROBE])[0] == self._joined([PROBE])[0]
 
     def _direct(self, texts: list[str]) -> list[bytes]:
@@ -43,8 +53,11 @@ class WordEncoder:
     def _joined(self, texts: list[str]) -> list[bytes]:
         pieces = [PIECE.findall(text) for text in texts]
         if len(self.words) > REMEMBERED:
-            self.words.clear()
-        new = list(set().union(*pieces) - self.words.keys())
+            self.words, self.older = {}, self.words
+        needed = set().union(*pieces) - self.words.keys()
+        known = needed & self.older.keys()
+        self.words.update((word, self.older[word]) for word in known)
+        new = list(needed - known)
         self.words.update(zip(new, self._direct(new), strict=True))
         known = self.words.__getitem__
         return [b"".join(map(known, words)) for words in pieces]

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.textwords import LETTERS, TextHashes, find_words, text_blocks
@@ -23,8 +23,9 @@ from contrail.llm.work import free_name
 FEATURE_BITS = 19
 PREFIXES = (4, 5)
 CHAIN_WORDS = 64
-# Labelled documents the model is fitted on, at most.
-TOXIC_SAMPLE, CLEAN_SAMPLE = 1_500, 3_000
+# Labelled documents the model is fitted on, at most, and bytes of text of each label.
+TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_BYTES = 1_500, 3_000, 8_000_000
+MODEL_SCHEMA = "weights binary, bias double, moves array<double>, slope double, level double"
 # Least evidence that a feature marks toxic documents: the log-likelihood gain of its counts.
 LEAST_EVIDENCE = 10.0
 SCORE_SCHEMA = "doc_id long, score double, spans array<struct<start:int,end:int>>"
@@ -205,11 +206,12 @@ def fit_toxicity(texts, toxic: np.ndarray, rounds: int = 30) -> ToxicityModel:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
                    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Fit on at most ``TOXIC_SAMPLE`` and ``CLEAN_SAMPLE`` labelled documents.
+    """Fit on at most ``TOXIC_SAMPLE`` and ``CLEAN_SAMPLE`` labelled documents, of ``SAMPLE_BYTES`` a label.
 
-    They are picked by a hash of the id, the same in every run. ``learn_from``
-    restricts them by a condition on ``doc_id``. An id with both labels counts
-    as toxic; null labels and ids are left out.
+    They are picked by a hash of the id, the same in every run. One task fits
+    the model on them and returns its weights. ``learn_from`` restricts them by
+    a condition on ``doc_id``. An id with both labels counts as toxic; null
+    labels and ids are left out.
     """
     known = (labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic"))
              .where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -218,10 +220,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     picked = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
               for label, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    sample = texts.join(picked[0].unionByName(picked[1]), "doc_id").select("doc_id", "text", "toxic").toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
-    text = sample["text"].chunk(0) if sample["text"].num_chunks else sample["text"].combine_chunks()
-    return fit_toxicity(text, sample["toxic"].to_numpy())
+    drawn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    sample = (texts.join(picked[0].unionByName(picked[1]), "doc_id")
+              .withColumn("bytes", F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(drawn))
+              .where(F.col("bytes") <= SAMPLE_BYTES).select("doc_id", "text", "toxic"))
+
+    def fit(table):
+        import pyarrow as pa
+
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        model = fit_toxicity(pa.concat_arrays(table["text"].chunks), table["toxic"].to_numpy())
+        return pa.table({"weights": pa.array([model.weights.tobytes()], pa.binary()), "bias": [float(model.bias)],
+                         "moves": [model.moves.tolist()], "slope": [float(model.slope)], "level": [float(model.level)]})
+
+    fitted = sample.groupBy().applyInArrow(fit, MODEL_SCHEMA).first()
+    if fitted is None:
+        return ToxicityModel()
+    return ToxicityModel(np.frombuffer(fitted.weights), fitted.bias, np.array(fitted.moves), fitted.slope, fitted.level)
 
 
 def _spans(text: str, words: Words, at: np.ndarray, start: int) -> list[dict[str, int]]:
