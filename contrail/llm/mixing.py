@@ -66,7 +66,7 @@ def source_targets(per_source: DataFrame, weight_cycle: Sequence[float], total_s
 
 
 def _choose_buckets(buckets):
-    """Of one source's buckets, those in the sample: all up to a cut, and later ones that still fit."""
+    """Of one source's buckets, those in the sample: all up to a cut, and later ones that bring it nearer to its part."""
     import numpy as np
     import pandas as pd
 
@@ -81,6 +81,12 @@ def _choose_buckets(buckets):
         if size[at] <= left:
             more.append(int(number[at]))
             left -= size[at]
+    # One bucket too many may come nearer to the part than one too few.
+    out = np.flatnonzero(~np.isin(number, more) & (np.arange(len(size)) >= within))
+    if len(out):
+        nearest = out[np.argmin(np.abs(size[out] - left))]
+        if abs(size[nearest] - left) < left:
+            more.append(int(number[nearest]))
     return pd.DataFrame({"source": [buckets["source"].iloc[0]], "cut": [int(number[within - 1]) if within else -1],
                          "more": [more]})
 
@@ -93,8 +99,8 @@ def mix_sources(docs: DataFrame, size_col: str = "size", source_col: str = "sour
     No row is dropped here: one that the mix leaves out has 0 copies. Whether a
     row is in the sampled part depends on the seed, its id, source and size
     only, so a rerun agrees, and rows equal in all three are taken together.
-    A source's taken size falls short of its target by less than its smallest
-    bucket that is left out, or by ``CLOSE_ENOUGH``. Columns of ``docs`` with the new names are
+    A source's taken size differs from its target by half its smallest bucket
+    left out at most, or by ``CLOSE_ENOUGH``. Columns of ``docs`` with the new names are
     replaced. An empty table gives an empty result.
     """
     docs = docs.drop("source_size", "target", "copies")

@@ -46,6 +46,14 @@ def test_mix_comes_near_its_targets_and_agrees_with_a_rerun(spark):
     assert not mixing.mix_sources(sized.limit(0)).collect()
 
 
+def test_a_small_source_is_taken_to_the_nearer_side(spark):
+    # 1.5 times 100 words is the whole target of a single source; 1.99 times is nearer to two copies than to one.
+    one = spark.createDataFrame([(1, 100, "a")], "doc_id long, size int, source string")
+    assert [r.copies for r in mixing.mix_sources(one, total_share=1.99).collect()] == [2]
+    assert [r.copies for r in mixing.mix_sources(one, total_share=1.3).collect()] == [1]
+    assert [r.copies for r in mixing.mix_sources(one, total_share=0.4).collect()] == [0]
+
+
 def test_packing_fills_sequences(spark):
     rng = random.Random(1)
     for capacity in (10, 100):
