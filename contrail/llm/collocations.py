@@ -24,13 +24,13 @@ from contrail.llm.textwords import LOWER, TextHashes, find_words, mix, text_bloc
 from contrail.llm.work import stage
 
 LONGEST = 5
-# Bits of the filter: 32 MB, whatever the corpus.
-FILTER_BITS = 28
+# Bits of the filter: 16 MB, whatever the corpus.
+FILTER_BITS = 27
 # Sequences that a task gathers before it sends their counts, and bytes of text that make up one slice.
-SENT_AT_ONCE, TEXT_A_SLICE = 1 << 22, 1 << 25
+SENT_AT_ONCE, TEXT_A_SLICE = 1 << 21, 1 << 25
 # Phrases whose counts a task holds, at most.
-PHRASES_AT_ONCE = 1 << 20
-BLOCK_BYTES = 1 << 22
+PHRASES_AT_ONCE = 1 << 18
+BLOCK_BYTES = 1 << 20
 SUMMARY = "slice int, mass long, once binary, often binary, counts binary"
 DEALT = ["lang", "phrase", "size", "n"]
 COUNTED = ["lang", "phrase", "size", "mark", "n"]
@@ -224,7 +224,7 @@ def _count_exactly(pairs, triples, bits: int):
                     at, marks = longer(hashes, follows, size, open_)
                     good = passes((pairs if size < 3 else triples).value, marks)
                     found.append((at[good], marks[good]))
-                held.append(_phrases(batch.column(1)[row:], data, starts, ends, rows, hashes, found))
+                held.append(_phrases(batch.column(1)[row:row + int(rows[-1]) + 1], data, starts, ends, rows, hashes, found))
                 if sum(map(len, held)) > PHRASES_AT_ONCE:
                     held = [_add_up(held)]
                     if len(held[0]) > PHRASES_AT_ONCE // 2:

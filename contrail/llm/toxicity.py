@@ -24,7 +24,7 @@ FEATURE_BITS = 19
 PREFIXES = (4, 5)
 CHAIN_WORDS = 64
 # Labelled documents the model is fitted on, at most, and bytes of text of each label.
-TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_BYTES = 1_500, 3_000, 8_000_000
+TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_BYTES = 1_500, 3_000, 4_000_000
 MODEL_SCHEMA = "weights binary, bias double, moves array<double>, slope double, level double"
 # Least evidence that a feature marks toxic documents: the log-likelihood gain of its counts.
 LEAST_EVIDENCE = 10.0
@@ -137,9 +137,12 @@ def _all_words(texts) -> Words:
     parts = []
     for row, data, offsets in text_blocks(texts):
         words = word_features(data, offsets)
-        words.rows = words.rows + row
+        # Fitting needs no places in the text.
+        words.rows = (words.rows + row).astype(np.int32)
+        words.starts = words.ends = words.rows
         parts.append(words)
-    return Words(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("rows", "starts", "ends", "features")))
+    rows, features = (np.concatenate([getattr(p, name) for p in parts]) for name in ("rows", "features"))
+    return Words(rows, rows, rows, features)
 
 
 def label_words(words: Words, toxic: np.ndarray) -> np.ndarray:
@@ -171,7 +174,8 @@ def fit_toxicity(texts, toxic: np.ndarray, rounds: int = 30) -> ToxicityModel:
     # Clean documents carry no toxic tag; as many of them as toxic ones are enough for the chain.
     clean = np.flatnonzero(toxic == 0)[:max(50, int(toxic.sum()))]
     chosen = np.isin(words.rows, clean) | (toxic[words.rows] == 1)
-    part = Words(words.rows[chosen], words.starts[chosen], words.ends[chosen], words.features[chosen])
+    rows = words.rows[chosen]
+    part = Words(rows, rows, rows, words.features[chosen])
     wanted = tags[chosen].astype(float)
     joined = part.rows[1:] == part.rows[:-1]
     before, after = wanted[:-1][joined], wanted[1:][joined]
