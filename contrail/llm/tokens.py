@@ -6,13 +6,16 @@ import array
 import os
 import re
 from collections.abc import Iterable
+from itertools import batched
 
 # White space and the word after it. No pre-tokenizer that splits at white space
 # joins a word to the space behind it, so such pieces can be encoded one by one.
 PIECE = re.compile(r"\s*\S+|\s+$")
 PROBE = "It's  a test,\n\n 3 words \t and ÉTÉ x 　 end. "
 # Words remembered by one Python worker, about 200 bytes each: those used lately, and as many used before them.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
+# Words encoded at a time; what the tokenizer returns for each takes far more memory than its ids.
+WORDS_AT_ONCE = 8_192
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
@@ -58,7 +61,8 @@ class WordEncoder:
         known = needed & self.older.keys()
         self.words.update((word, self.older[word]) for word in known)
         new = list(needed - known)
-        self.words.update(zip(new, self._direct(new), strict=True))
+        for some in batched(new, WORDS_AT_ONCE):
+            self.words.update(zip(some, self._direct(list(some)), strict=True))
         known = self.words.__getitem__
         return [b"".join(map(known, words)) for words in pieces]
 

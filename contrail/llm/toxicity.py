@@ -24,7 +24,7 @@ FEATURE_BITS = 19
 PREFIXES = (4, 5)
 CHAIN_WORDS = 64
 # Labelled documents the model is fitted on, at most, and bytes of text of each label.
-TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_BYTES = 1_500, 3_000, 4_000_000
+TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_BYTES = 1_500, 3_000, 12_000_000
 MODEL_SCHEMA = "weights binary, bias double, moves array<double>, slope double, level double"
 # Least evidence that a feature marks toxic documents: the log-likelihood gain of its counts.
 LEAST_EVIDENCE = 10.0
@@ -133,6 +133,18 @@ def evidence(rows: np.ndarray, probability: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(rows, np.maximum(probability - 0.1, 0), minlength=n)
 
 
+def _evidence_of_texts(model: ToxicityModel, words: Words, n: int, at_once: int = 1 << 18) -> np.ndarray:
+    """``evidence`` of ``n`` texts, for about ``at_once`` words at a time; texts stay whole."""
+    total, begin = np.zeros(n), 0
+    while begin < len(words.rows):
+        last = words.rows[min(begin + at_once, len(words.rows)) - 1]
+        end = int(np.searchsorted(words.rows, last, "right"))
+        rows = words.rows[begin:end]
+        total += evidence(rows, word_probabilities(model, Words(rows, rows, rows, words.features[begin:end])), n)
+        begin = end
+    return total
+
+
 def _all_words(texts) -> Words:
     parts = []
     for row, data, offsets in text_blocks(texts):
@@ -195,7 +207,7 @@ def fit_toxicity(texts, toxic: np.ndarray, rounds: int = 30) -> ToxicityModel:
         move = seen_pairs - pairs - 0.1 * model.moves
         move_steps += move * move
         model.moves += move / np.sqrt(move_steps)
-    signal = np.log(evidence(words.rows, word_probabilities(model, words), len(toxic)) + 0.05)
+    signal = np.log(_evidence_of_texts(model, words, len(toxic)) + 0.05)
     for _ in range(50):
         chance = 1 / (1 + np.exp(-(model.level + model.slope * signal)))
         spread = chance * (1 - chance) + 1e-6
