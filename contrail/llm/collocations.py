@@ -29,7 +29,7 @@ FILTER_BITS = 27
 # Sequences that a task gathers before it sends their counts, and bytes of text that make up one slice.
 SENT_AT_ONCE, TEXT_A_SLICE = 1 << 21, 1 << 25
 # Phrases whose counts a task holds, at most.
-PHRASES_AT_ONCE = 1 << 18
+PHRASES_AT_ONCE = 1 << 19
 BLOCK_BYTES = 1 << 20
 SUMMARY = "slice int, mass long, once binary, often binary, counts binary"
 DEALT = ["lang", "phrase", "size", "n"]
