@@ -536,13 +536,16 @@ def flight_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _monthly_run(inputs: Inputs, lake: Lake, months: DataFrame, as_of: date) -> DataFrame:
-    """Run the monthly job over the delivered archives; its months' outcome, failed run or not."""
+    """Run the monthly job over the delivered archives; its months' outcome, also if some months failed.
+
+    A stage that broke down still fails the caller.
+    """
     try:
         result = monthly.monthly_refresh(inputs.spark, lake.path("landing"), lake, inputs.rules(), months=months,
                                          archives=inputs.table("month_archives"), as_of=as_of)
     except monthly.MonthlyRunFailed as failed:
         result = failed.result
-        if result.fetched is None:
+        if result.stage_failed:
             raise
     return monthly.month_results(inputs.spark, lake, result.fetched)
 

@@ -31,6 +31,7 @@ class MonthlyResult:
     refresh: refresh.RefreshResult | None
     report: DataFrame
     failures: list[str]
+    stage_failed: bool = False
 
 
 class MonthlyRunFailed(RuntimeError):
@@ -67,6 +68,7 @@ def monthly_refresh(spark: SparkSession, landing_root: str, lake: Lake, rules: l
     """
     failures: list[str] = []
     fetched = refreshed = None
+    stage_failed = False
     run_id = uuid.uuid4().hex
     try:
         fetched = acquisition_runs.fetch_months(spark, months, archives, landing_root,
@@ -78,8 +80,9 @@ def monthly_refresh(spark: SparkSession, landing_root: str, lake: Lake, rules: l
         else:
             refreshed = refresh.run_refresh(spark, landing_root, lake, rules)
     except Exception as exc:
+        stage_failed = True
         failures.append(f"{type(exc).__name__}: {exc}")
-    result = MonthlyResult(fetched, refreshed, lake_report(spark, landing_root, lake, rules, as_of), failures)
+    result = MonthlyResult(fetched, refreshed, lake_report(spark, landing_root, lake, rules, as_of), failures, stage_failed)
     if failures:
         raise MonthlyRunFailed(result)
     return result
