@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from contrail.functions.columns import ingest_month, ingest_year
 from contrail.operators import acquisition as acq
-from contrail.operators import audits, change_points, checks, corrections, forecast, gold, percentiles, propagation, quality, \
-    versions
+from contrail.operators import audits, change_points, checks, corrections, forecast, gold, gold_states, percentiles, propagation, \
+    quality, versions
 from contrail.operators import bronze as bronze_ops
 from contrail.plans import acquisition as acquisition_runs
-from contrail.plans import flight_table, gold_tables, monthly, refresh, report
+from contrail.plans import flight_table, gold_tables, monthly, refresh, report, states
 from contrail.plans.lake import Lake, read_partitioned, stored_versions, version_board
 from contrail.session import new_work_dir
 from contrail.sources import landing
@@ -519,6 +519,17 @@ def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_tables.refreshed_months(spark, lake, result.gold_refresh)
 
 
+def scorecard_from_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The carrier scorecard added up from partial sums, of which each delivery brought its own."""
+    inputs = Inputs(spark, tables_dir)
+    lake = Lake(new_work_dir(spark, "lake"))
+    for number, delivery in enumerate(inputs.deliveries()):
+        bronze_stream.write_bronze_batch(delivery, lake, f"t{number:06d}")
+        refresh.refresh_silver(spark, lake, inputs.landing_schema, inputs.rules(), None)
+        states.update_states(spark, lake, inputs.landing_schema)
+    return gold_states.airline_monthly_kpi(states.read_states(spark, lake, inputs.landing_schema))
+
+
 def lake_version_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored file version per layer, its writes and whether readers see it."""
     return version_board(spark, Inputs(spark, tables_dir).scored_lake())
