@@ -12,7 +12,7 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-BLOCK_BYTES, BLOCK_ROWS = 1 << 21, 1 << 16
+BLOCK_BYTES, BLOCK_ROWS = 1 << 19, 1 << 16
 _POWERS: dict[int, np.ndarray] = {}
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LETTERS = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,15 +134,21 @@ def evidence(rows: np.ndarray, probability: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(rows, np.maximum(probability - 0.1, 0), minlength=n)
 
 
-def _evidence_of_texts(model: ToxicityModel, words: Words, n: int, at_once: int = 1 << 18) -> np.ndarray:
-    """``evidence`` of ``n`` texts, for about ``at_once`` words at a time; texts stay whole."""
-    total, begin = np.zeros(n), 0
-    while begin < len(words.rows):
-        last = words.rows[min(begin + at_once, len(words.rows)) - 1]
-        end = int(np.searchsorted(words.rows, last, "right"))
-        rows = words.rows[begin:end]
-        total += evidence(rows, word_probabilities(model, Words(rows, rows, rows, words.features[begin:end])), n)
+def _text_groups(rows: np.ndarray, at_once: int = 1 << 17) -> Iterator[slice]:
+    """Slices of about ``at_once`` words that keep texts whole, so that fitting needs little memory beside the words."""
+    begin = 0
+    while begin < len(rows):
+        end = int(np.searchsorted(rows, rows[min(begin + at_once, len(rows)) - 1], "right"))
+        yield slice(begin, end)
         begin = end
+
+
+def _evidence_of_texts(model: ToxicityModel, words: Words, n: int) -> np.ndarray:
+    """``evidence`` of ``n`` texts."""
+    total = np.zeros(n)
+    for group in _text_groups(words.rows):
+        rows = words.rows[group]
+        total += evidence(rows, word_probabilities(model, Words(rows, rows, rows, words.features[group])), n)
     return total
 
 
@@ -160,11 +167,12 @@ def _all_words(texts) -> Words:
 def label_words(words: Words, toxic: np.ndarray) -> np.ndarray:
     """True for words of toxic documents with a feature that marks such documents."""
     counts = np.zeros((2, 1 << FEATURE_BITS))
-    for column in words.features.T:
-        keys = np.unique((words.rows.astype(np.int64) << FEATURE_BITS) | column)
-        for label in (0, 1):
-            own = keys[toxic[keys >> FEATURE_BITS] == label]
-            counts[label] += np.bincount(own & ((1 << FEATURE_BITS) - 1), minlength=1 << FEATURE_BITS)
+    for group in _text_groups(words.rows):
+        for column in words.features[group].T:
+            keys = np.unique((words.rows[group].astype(np.int64) << FEATURE_BITS) | column)
+            for label in (0, 1):
+                own = keys[toxic[keys >> FEATURE_BITS] == label]
+                np.add.at(counts[label], own & ((1 << FEATURE_BITS) - 1), 1)
     clean_share = (counts[0] + 0.1) / max(1, (toxic == 0).sum())
     toxic_share = counts[1] / max(1, (toxic == 1).sum())
     gain = counts[1] * np.log(np.maximum(counts[1], 1e-9) / ((counts[0] + counts[1]) * toxic.mean() + 1e-9))
@@ -186,24 +194,26 @@ def fit_toxicity(texts, toxic: np.ndarray, rounds: int = 30) -> ToxicityModel:
     # Clean documents carry no toxic tag; as many of them as toxic ones are enough for the chain.
     clean = np.flatnonzero(toxic == 0)[:max(50, int(toxic.sum()))]
     chosen = np.isin(words.rows, clean) | (toxic[words.rows] == 1)
-    rows = words.rows[chosen]
-    part = Words(rows, rows, rows, words.features[chosen])
-    wanted = tags[chosen].astype(float)
-    joined = part.rows[1:] == part.rows[:-1]
+    rows, features, wanted = words.rows[chosen], words.features[chosen], tags[chosen]
+    joined = rows[1:] == rows[:-1]
     before, after = wanted[:-1][joined], wanted[1:][joined]
-    seen_pairs = np.array([((1 - before) * after).sum(), (before * (1 - after)).sum(), (before * after).sum()])
-    flat = part.features.reshape(-1)
+    seen_pairs = np.array([(~before & after).sum(), (before & ~after).sum(), (before & after).sum()], float)
     steps = np.full(1 << FEATURE_BITS, 1.0)
     move_steps, bias_step = np.ones(3), 1.0
     for _ in range(rounds):
-        found, pairs = marginals(model.weights[part.features].sum(1) + model.bias, part.rows, model.moves)
-        error = wanted - found
-        slope = np.bincount(flat, np.repeat(error, part.features.shape[1]), minlength=len(steps))
-        slope -= 0.01 * model.weights
+        slope, pairs, missed = -0.01 * model.weights, np.zeros(3), 0.0
+        for group in _text_groups(rows):
+            used = features[group]
+            found, expected = marginals(model.weights[used].sum(1) + model.bias, rows[group], model.moves)
+            error = wanted[group] - found
+            for column in used.T:
+                slope += np.bincount(column, error, minlength=len(steps))
+            pairs += expected
+            missed += error.sum()
         steps += slope * slope
         model.weights += slope / np.sqrt(steps)
-        bias_step += error.sum() ** 2
-        model.bias += error.sum() / np.sqrt(bias_step)
+        bias_step += missed ** 2
+        model.bias += missed / np.sqrt(bias_step)
         move = seen_pairs - pairs - 0.1 * model.moves
         move_steps += move * move
         model.moves += move / np.sqrt(move_steps)
@@ -242,8 +252,6 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
               .where(F.col("bytes") <= SAMPLE_BYTES).select("doc_id", "text", "toxic"))
 
     def fit(table):
-        import pyarrow as pa
-
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         model = fit_toxicity(pa.concat_arrays(table["text"].chunks), table["toxic"].to_numpy())
         return pa.table({"weights": pa.array([model.weights.tobytes()], pa.binary()), "bias": [float(model.bias)],
@@ -270,8 +278,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     repeat an id are scored each.
     """
     def score(batches: Iterable) -> Iterator:
-        import pyarrow as pa
-
         for batch in batches:
             texts, scores, spans = batch.column(1), [], []
             for row, data, offsets in text_blocks(texts):
@@ -296,17 +302,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text scores ``threshold`` or more; same columns."""
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-        import pyarrow as pa
-
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         scores = [np.zeros(0)]
-        for _, data, offsets in text_blocks(pa.array(texts, pa.string())):
+        for _, data, offsets in text_blocks(texts):
             words = word_features(data, offsets)
             chance = word_probabilities(model, words)
             scores.append(model.score(evidence(words.rows, chance, len(offsets) - 1)))
-        return pd.Series(np.concatenate(scores))
+        return pa.array(np.concatenate(scores))
 
     mark = free_name(docs.columns, "toxicity")
     return docs.withColumn(mark, score(F.col(text_col))).where(F.col(mark) < threshold).drop(mark)
