@@ -26,6 +26,10 @@ Nothing is deleted. Readers select the current partitions instead:
 * a Gold month refreshed incrementally is read from its newest refresh only
   (recorded in ``ops/gold_refreshes``), so a month a refresh leaves empty is
   empty for readers too.
+
+A full reset builds every table anew below ``generations/<id>`` and names that
+generation in ``ops/generations`` once it is whole; :func:`open_lake` finds the
+newest. Logs, report history and approved layouts belong to no generation.
 """
 
 from __future__ import annotations
@@ -44,6 +48,9 @@ GOLD_PARTITIONS = ["year", "month", "refresh"]
 SILVER_TABLE = "silver_table"
 CLEAN_TABLE, REJECTED_TABLE = "silver_flights_clean", "silver_flights_rejected"
 STORED_VERSIONS = "stored_versions"
+GENERATIONS = "generations"
+# Histories of the lake as a whole; a full reset goes on with them.
+LOGS = {"ingestion_events", "pipeline_events", "run_summary", GENERATIONS}
 STORED_VERSIONS_SCHEMA = ("ingest_year string, ingest_month string, file_version string, source_file string, "
                           "file_modified timestamp, row_count bigint, "
                           "data_months array<struct<year:int, month:int>>, layer string, batch string")
@@ -58,44 +65,49 @@ def file_version(path_col: str = "source_file", time_col: str = "file_modified")
 @dataclass(frozen=True)
 class Lake:
     root: str
+    generation: str | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
+    def built(self, *parts: str) -> str:
+        """Path of something that a full reset builds anew."""
+        return self.path(*parts) if self.generation is None else self.path("generations", self.generation, *parts)
+
     @property
     def bronze(self) -> str:
-        return self.path("bronze", "bronze_flights_raw")
+        return self.built("bronze", "bronze_flights_raw")
 
     @property
     def quarantine(self) -> str:
         """Values that did not fit their column, by file."""
-        return self.path("bronze", "quarantined_values")
+        return self.built("bronze", "quarantined_values")
 
     @property
     def silver(self) -> str:
         """Folder of both Silver tables, each a partition of its own."""
-        return self.path("silver")
+        return self.built("silver")
 
     @property
     def clean(self) -> str:
-        return self.path("silver", f"{SILVER_TABLE}={CLEAN_TABLE}")
+        return self.built("silver", f"{SILVER_TABLE}={CLEAN_TABLE}")
 
     @property
     def rejected(self) -> str:
-        return self.path("silver", f"{SILVER_TABLE}={REJECTED_TABLE}")
+        return self.built("silver", f"{SILVER_TABLE}={REJECTED_TABLE}")
 
     def layer(self, name: str) -> str:
         """Path of ``bronze``, ``clean`` or ``rejected``."""
         return {"bronze": self.bronze, "clean": self.clean, "rejected": self.rejected}[name]
 
     def gold(self, name: str) -> str:
-        return self.path("gold", name)
+        return self.built("gold", name)
 
     def ops(self, name: str) -> str:
-        return self.path("ops", name)
+        return self.path("ops", name) if name in LOGS else self.built("ops", name)
 
     def checkpoint(self, name: str) -> str:
-        return self.path("_checkpoints", name)
+        return self.built("_checkpoints", name)
 
     @property
     def landing_schema(self) -> str:
@@ -138,6 +150,12 @@ def read_partitioned(spark: SparkSession, path: str,
         return None
 
 
+def open_lake(spark: SparkSession, root: str) -> Lake:
+    """The lake at ``root``, in the generation that its last full reset built."""
+    resets = read_partitioned(spark, Lake(root).ops(GENERATIONS), "generation string")
+    return Lake(root, None if resets is None else resets.agg(F.max("generation")).first()[0])
+
+
 # ------------------------------------------------------------------ stored versions
 
 def record_batch(spark: SparkSession, lake: Lake, layer: str, batch_id: str, schema: T.StructType) -> int:

@@ -3,6 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from contrail.operators import acquisition as acq
+from contrail.plans.acquisition import log_ingestion_events
 
 
 def months(df):
@@ -60,3 +61,15 @@ def test_classify_fetches_precedence(spark):
     assert got[7] == ("not_published", "Corrupt ZIP") and got[8] == ("failed", "No CSV in ZIP")
     assert got[9] == ("not_published", "CSV too small (0.48 MB)") and got[10] == ("landed", "5.5 MB")
     assert got[11] == ("not_published", "File too small (not published yet)")
+
+
+def test_attempts_are_appended_to_the_ingestion_log(spark, tmp_path):
+    at, log = datetime(2025, 9, 1, 8), f"{tmp_path}/log"
+    schema = "attempt_id long, run_id string, month date, status string, detail string, event_time timestamp"
+    attempts = [(1, "r1", date(2025, 6, 1), "landed", "5.5 MB", at), (2, "r2", date(2025, 12, 1), "failed", None, at)]
+    assert log_ingestion_events(spark.createDataFrame([], schema), log) == 0
+    assert not (tmp_path / "log").exists()
+    for attempt in attempts:
+        assert log_ingestion_events(spark.createDataFrame([attempt], schema), log) == 1
+    assert {tuple(r) for r in spark.read.parquet(log).collect()} == {
+        ("r1", "2025", "06", "landed", "5.5 MB", at), ("r2", "2025", "12", "failed", None, at)}

@@ -6,11 +6,13 @@ import shutil
 import tempfile
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import bronze, gold, quality, versions
 from contrail.plans import gold_tables, refresh
-from contrail.plans.lake import Lake
+from contrail.plans.lake import Lake, open_lake
+from contrail.plans.reset import NothingLanded, compare_reset, reset_lake
 from tests.flights import COLUMNS, flight, landed_frame
 
 CSV_COLUMNS = [c for c in COLUMNS if c not in ("source_file", "file_modified")]
@@ -84,3 +86,25 @@ def test_refresh_stream_rerun_replace_and_incremental_gold(spark, rules):
 
     events = spark.read.parquet(lake.ops("pipeline_events"))
     assert events.where("event_type = 'planning_information'").count() == 8
+
+
+def test_a_full_reset_reads_only_what_the_tree_holds_now(spark, rules, tmp_path):
+    root, lake = f"{tmp_path}/landing", open_lake(spark, f"{tmp_path}/lake")
+    january, february = (f"year=2025/month=0{m}/flights_2025_0{m}.csv" for m in (1, 2))
+    write_csv(spark, root, january, month_rows(2025, 1, 9) + month_rows(2025, 1, 2, Distance=None), datetime(2025, 3, 1))
+    refresh.run_refresh(spark, root, lake, rules)
+    write_csv(spark, root, january, month_rows(2025, 1, 5), datetime(2025, 4, 1))
+    write_csv(spark, root, february, month_rows(2025, 2, 4), datetime(2025, 4, 1))
+
+    os.makedirs(f"{tmp_path}/nothing")
+    for empty in ("nothing", "missing"):
+        with pytest.raises(NothingLanded):
+            reset_lake(spark, f"{tmp_path}/{empty}", lake, rules)
+    assert open_lake(spark, lake.root) == lake
+
+    fresh = reset_lake(spark, root, lake, rules)
+    assert open_lake(spark, lake.root) == fresh != lake
+    assert {tuple(r) for r in compare_reset(spark, lake, fresh).collect()} == {("2025", "01", 11, 5, 5, 0), ("2025", "02", 0, 4, 4, 0)}
+    flights = [gold_tables.read_gold(spark, version, "airline_monthly_kpi").agg(F.sum("total_flights")).first()[0]
+               for version in (lake, fresh)]
+    assert flights == [9, 9]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from contrail.operators.bronze import flight_date_expectation
 from contrail.plans import refresh
 from contrail.plans.lake import Lake
 from contrail.sources.layouts import approve_layout
@@ -59,3 +60,23 @@ def test_a_new_layout_waits_for_approval(spark, landing):
     assert loaded == [] and len(stored(spark, lake, "Gate")) == 3
     with pytest.raises(ValueError):
         approve_layout(spark, lake.landing_schema, ["Gate", "Gate"])
+
+
+def test_the_schema_is_inferred_once_from_all_files(spark, tmp_path):
+    for month, line in ((1, "2025-01-02,N1,915,3"), (2, "2025-02-02,,,2.5")):
+        folder = tmp_path / f"landing/year=2025/month={month:02d}"
+        folder.mkdir(parents=True)
+        (folder / "flights.csv").write_text(f"FlightDate,Tail,DepTime,Delay\n{line}\n")
+    (tmp_path / "landing/notes.txt").write_text("not a landed file\n")
+    store = f"{tmp_path}/schemas/landing.json"
+    schema = bronze.infer_landing_schema(spark, f"{tmp_path}/landing", store)
+    assert [tuple(r) for r in bronze.schema_table(spark, schema).orderBy("position").collect()] == [
+        (1, "FlightDate", "date"), (2, "Tail", "string"), (3, "DepTime", "int"), (4, "Delay", "double")]
+    (tmp_path / "landing/year=2025/month=02/flights.csv").write_text("Other\n1\n")
+    assert bronze.infer_landing_schema(spark, f"{tmp_path}/landing", store) == schema
+
+
+def test_rows_without_a_flight_date_are_counted(spark):
+    rows = spark.createDataFrame([("2025-01-02",), (None,), (None,)], "FlightDate string")
+    assert flight_date_expectation(rows).first()[1:3] == (1, 2)
+    assert flight_date_expectation(rows.limit(0)).first()[1:3] == (0, 0)

@@ -75,3 +75,35 @@ def test_gold_health(spark):
              checks.gold_health({"new": table(7, 8), "old": table(7), "none": table(), "missing": None}, quality).collect()}
     assert found == {"new": (2, date(2025, 8, 1), "INFO"), "old": (1, date(2025, 7, 1), "WARN"), "none": (0, None, "WARN"),
                      "missing": (None, None, "WARN")}
+
+
+def test_run_identity(spark, events):
+    log = [("a1", "2025", "07", "landed", None, START), ("a2", "2025", "08", "failed", None, START + timedelta(days=1))]
+    acquired = spark.createDataFrame(log, checks.INGESTION_EVENTS_SCHEMA)
+    newer = spark.createDataFrame([(*event(9, 60, "create_update")[:5], ("u2", None), "{}")], EVENT_SCHEMA)
+    assert tuple(checks.run_identity(events.union(newer), acquired, spark).first()) == ("u2", "a2", "u2")
+    assert tuple(checks.run_identity(None, acquired, spark).first()) == (None, "a2", "a2")
+    unknown = checks.run_identity(None, None, spark).first()
+    assert unknown[:2] == (None, None) and datetime.fromisoformat(unknown.run_id)
+
+
+def test_acquisition_summary_covers_the_newest_run(spark):
+    later = START + timedelta(days=1)
+    log = [("old", "2025", "06", "failed", "HTTP 403", START), ("new", "2025", "09", "not_published", "HTTP 404", later),
+           ("new", "2025", "08", "failed", "No CSV in ZIP", later), ("new", "2025", "07", "landed", "5.5 MB", later)]
+    events = spark.createDataFrame(log, checks.INGESTION_EVENTS_SCHEMA)
+    assert [tuple(r) for r in checks.acquisition_summary(events).orderBy("seq").collect()] == [
+        (1, "Months attempted", "3", "acquisition run new", "ERROR"), (2, "Landed", "1", None, "INFO"),
+        (3, "Not published", "1", None, "WARN"), (4, "Failed", "1", None, "ERROR"),
+        (5, "2025-07", "landed", "5.5 MB", "INFO"), (6, "2025-08", "failed", "No CSV in ZIP", "ERROR")]
+    assert [tuple(r) for r in checks.acquisition_summary(events.limit(0)).collect()] == [
+        (1, "No acquisition history", "0", "the ingestion log is empty", "INFO")]
+
+
+def test_coverage_and_empty_months(spark):
+    bronze = spark.createDataFrame([("2024", "12"), ("2025", "02"), ("2025", "02")], "ingest_year string, ingest_month string")
+    months = checks.ingest_months(bronze)
+    assert tuple(checks.coverage_range(months).first()) == (date(2024, 12, 1), date(2025, 2, 1), 2, "INFO")
+    assert tuple(checks.coverage_range(checks.ingest_months(bronze.limit(0))).first()) == (None, None, 0, "ERROR")
+    landed = spark.createDataFrame([(date(2024, 12, 1),), (date(2025, 1, 1),), (date(2025, 1, 1),)], "month date")
+    assert [tuple(r) for r in checks.empty_months(landed, months).collect()] == [(date(2025, 1, 1), "ERROR")]
