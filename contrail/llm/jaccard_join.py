@@ -284,34 +284,50 @@ def _mark(batches: Iterable) -> Iterator:
                 yield rows_batch([(mark, key, crossing) for mark in marks[at:at + 100_000]], MARKS)
 
 
+def _promising(a: str, b: str):
+    """Whether the sets in two columns, of different groups, can be similar by size, crossing tokens and sketch."""
+    sizes = F.col(f"{a}.size").cast("long") + F.col(f"{b}.size")
+    # Sets of different groups have only crossing tokens in common.
+    most_common = F.least(f"{a}.crossing", f"{b}.crossing").cast("long")
+    apart = reduce(add, (F.bit_count(F.col(f"{a}.odd{k}").bitwiseXOR(F.col(f"{b}.odd{k}"))) for k in range(SKETCH_WORDS)))
+    return (_close(f"{a}.size", f"{b}.size")
+            & ((LIMIT_DENOMINATOR + LIMIT_NUMERATOR) * most_common >= LIMIT_NUMERATOR * sizes)
+            & ((LIMIT_DENOMINATOR + LIMIT_NUMERATOR) * apart <= (LIMIT_DENOMINATOR - LIMIT_NUMERATOR) * sizes))
+
+
 def crossing_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Verified links between sets of different groups (``node, component``); sets in none are their own."""
+    """Verified links between sets of different groups (``node, component``); sets in none are their own.
+
+    Each index entry is first compared with one set that has the same mark.
+    The links found join more groups, and only then are all pairs listed that
+    share a mark and are still apart.
+    """
     odd = [f"odd{k}" for k in range(SKETCH_WORDS)]
-    grouped = stage(sets.join(groups.select(F.col("node").alias("key"), "component"), "key", "left")
-                    .select("key", F.coalesce("component", "key").alias("component"), "size", "tokens", *odd), "grouped")
+    grouped = stage(sets.select("key", "size", *odd).join(groups.select(F.col("node").alias("key"), "component"), "key", "left")
+                    .withColumn("component", F.coalesce("component", "key")), "grouped")
     bits = slice_bits(grouped.count())
-    crossing = (grouped.select("key", "component", "tokens")
+    crossing = (sets.select("key", "tokens").join(grouped.select("key", "component"), "key").select("key", "component", "tokens")
                 .mapInArrow(_deal_sets(bits), "slice int, keys binary, groups binary, counts binary, tokens binary")
                 .groupBy("slice").applyInArrow(per_slice(_find_crossing, CROSSING), CROSSING))
     gathered = crossing.groupBy("key").agg(F.collect_list(F.struct("tokens", "spread")).alias("found"))
     marks = (gathered.join(grouped.select("key", "size"), "key").select("key", "size", "found.tokens", "found.spread")
              .select("key", "size", "tokens", "spread").mapInArrow(_mark, MARKS))
-    entries = stage(marks.distinct().join(grouped.select("key", "component", "size", *odd), "key"), "marks")
-    left, right = (entries.select("mark", F.col("key").alias(k), F.col("component").alias(f"group_{k}"),
-                                  F.col("size").alias(f"size_{k}"), F.col("crossing").alias(f"crossing_{k}"),
-                                  *(F.col(c).alias(f"{c}_{k}") for c in odd))
-                   for k in "ab")
-    # Sets of different groups have only crossing tokens in common.
-    most_common = F.least("crossing_a", "crossing_b").cast("long")
-    reachable = ((LIMIT_DENOMINATOR + LIMIT_NUMERATOR) * most_common
-                 >= LIMIT_NUMERATOR * (F.col("size_a").cast("long") + F.col("size_b")))
-    apart = reduce(add, (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in odd))
-    near_enough = ((LIMIT_DENOMINATOR + LIMIT_NUMERATOR) * apart
-                   <= (LIMIT_DENOMINATOR - LIMIT_NUMERATOR) * (F.col("size_a").cast("long") + F.col("size_b")))
-    pairs = (left.join(right, "mark").where("group_a < group_b").where(_close("size_a", "size_b"))
-             .where(reachable).where(near_enough)
-             .select("a", "b").distinct())
-    return verified(pairs, sets)
+    entries = stage(marks.distinct().join(grouped, "key"), "marks")
+
+    one = F.struct("key", "component", "size", "crossing", *odd)
+    leaders = (entries.groupBy("mark").agg(F.min(F.struct(F.xxhash64("mark", "key").alias("draw"), one.alias("set"))).alias("first"),
+                                           F.count("*").alias("n")).where("n > 1").select("mark", F.col("first.set").alias("b")))
+    led = (entries.select("mark", one.alias("a")).join(leaders, "mark").where("a.component != b.component")
+           .where(_promising("a", "b")).select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")))
+    more = stage(verified(led.distinct(), sets), "led")
+    group = grouped.select("key", "component")
+    joined = connected_components(more.join(group.toDF("a", "group_a"), "a").join(group.toDF("b", "group_b"), "b")
+                                  .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
+    left = entries.join(joined.toDF("component", "wider"), "component", "left").withColumn("component", F.coalesce("wider", "component"))
+    pairs = (left.select("mark", one.alias("a")).join(left.select("mark", one.alias("b")), "mark")
+             .where("a.component < b.component").where(_promising("a", "b"))
+             .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct())
+    return more.union(verified(pairs, sets))
 
 
 def join_near_copies(docs: DataFrame, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
