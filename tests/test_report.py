@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail import jobs
@@ -17,6 +18,24 @@ def test_every_section_reports_and_the_verdict_is_the_worst_line(spark, tables):
     assert lines[0].severity_rank == worst and [r.seq for r in lines] == list(range(len(lines)))
 
 
+def test_coverage_reads_each_flight_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(month):
+        read.add(1)
+        return month
+
+    bronze = spark.range(40).select(F.lit("2025").alias("ingest_year"),
+                                    F.udf(passed)(F.when(F.col("id") < 30, "01").otherwise("03")).alias("ingest_month"))
+    landed = spark.sql("SELECT explode(array(date'2025-01-01', date'2025-03-01', date'2025-04-01')) AS month")
+    inputs = report.ReportInputs(spark, bronze=bronze, silver=None, rules=[], landed_months=landed, ingestion_events=None,
+                                 refresh_events=None, gold={}, as_of=date(2025, 12, 1))
+    lines = {metric: (value, detail) for _, metric, value, detail in report.coverage_lines(inputs)}
+    assert lines["Missing in between"] == ("1", "2025-02") and lines["Landed but not in Bronze"] == ("1", "2025-04")
+    assert lines["Newest month"][0] == "2025-03" and lines["Months in Bronze"] == ("2", "since 2025-01")
+    assert read.value == 40
+
+
 def test_a_missing_layer_fails_its_sections_alone(spark, rules):
     inputs = report.ReportInputs(spark, bronze=None, silver=None, rules=rules, landed_months=None, ingestion_events=None,
                                  refresh_events=None, gold={}, as_of=date(2025, 12, 1))
