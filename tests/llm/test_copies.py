@@ -3,11 +3,13 @@
 import hashlib
 import random
 import re
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from contrail.llm import exact_dedup, graph, jaccard_join, repeated_text
+from contrail.llm import exact_dedup, graph, jaccard_join, repeated_text, slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, kept string, `row` int"
@@ -119,6 +121,28 @@ def test_index_marks_meet_for_similar_sets_of_frequent_tokens():
         assert marks[0] & marks[1]
 
 
+def test_counting_groups_takes_little_more_memory_than_the_tokens():
+    """Made-up sets, each half its own tokens and half common ones."""
+    rng = np.random.default_rng(3)
+    common, keys = rng.integers(0, 1 << 32, 20_000), np.arange(1_000)
+    sets = [np.unique(np.r_[rng.integers(0, 1 << 32, 150), rng.choice(common, 150)]).astype(np.uint64) for _ in keys]
+    # A slice keeps the upper 32 of a token's bits below its own number.
+    dealt = slices.deal_slices(np.concatenate(sets) << np.uint64(15), np.array([len(s) for s in sets]), keys, 1)
+    number, own, counts, tokens = next(dealt)
+    batch = slices.rows_batch([(number, own, own, counts, tokens)],
+                              "slice int, keys binary, groups binary, counts binary, tokens binary")
+    tracemalloc.start()
+    found = list(jaccard_join._find_crossing([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * batch.nbytes
+    holders = Counter(t for s in sets for t in s.tolist())
+    wanted = {k: {t: holders[t] for t in s.tolist() if holders[t] > 1} for k, s in enumerate(sets)}
+    got = {k: dict(zip(np.frombuffer(t, "<u8").tolist(), np.frombuffer(n, "<i4").tolist(), strict=True))
+           for b in found for k, t, n in zip(*(b.column(i).to_pylist() for i in range(3)), strict=True)}
+    assert got == wanted
+
+
 def test_components_of_a_long_path(spark):
     n = 300
     edges = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(1000, 1001), (5, 5), (None, 3)], "a long, b long")
